@@ -487,7 +487,8 @@ def merge_into_curated(spark: SparkSession, tables_dir: str, run_instant: dateti
 
 def latest_building_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return history.latest_snapshot(t.building_export_rows, t.export_files)
+    snap = history.latest_snapshot(t.building_export_rows, t.export_files)
+    return snap.select("building_id", "file_id", "line_no", "exported_at", "record_hash")
 
 
 def export_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
