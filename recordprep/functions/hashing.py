@@ -17,35 +17,48 @@ from pyspark.sql import functions as F
 # The control characters whose JSON escape holds a hex letter.  Spark writes
 # those letters in uppercase (\u000B); the fingerprint text uses lowercase.
 _UPPER_HEX_CONTROLS = ("\u000b", "\u000e", "\u000f", "\u001a", "\u001b", "\u001c", "\u001d", "\u001e", "\u001f")
-_CONTROL_CLASS = "[\\x{0B}\\x{0E}\\x{0F}\\x{1A}-\\x{1F}]"
+# One JSON value of an array of strings: a quoted string or null.  \G keeps
+# the matches contiguous, so a comma inside a string never starts a match.
+_ARRAY_ITEM = r'\G,?("(?:[^"\\]++|\\.)*+"|null)'
 
 
-def json_value(value: Column, nan_as_text: bool = False) -> Column:
-    """JSON text of one string value: a quoted, escaped string or ``null``.
-
-    ``nan_as_text`` writes a null as the string ``"nan"``, which is how a
-    history written from pandas frames fingerprinted empty cells."""
-    value = value.cast("string")
-    if nan_as_text:
-        value = F.coalesce(value, F.lit("nan"))
-    wrapped = F.to_json(F.array(value))
-    body = F.regexp_replace(wrapped, r"^\[|\]$", "")
-    fixed = body
+def _lowercase_hex_escapes(text: Column) -> Column:
+    """Lowercase the hex letters of the escapes Spark writes in uppercase,
+    but not where the backslash is itself escaped (literal text)."""
+    fixed = text
     for ch in _UPPER_HEX_CONTROLS:
         upper = "\\\\u00" + f"{ord(ch):02X}"
         lower = "\\\\u00" + f"{ord(ch):02x}"
         fixed = F.regexp_replace(fixed, r"(?<!\\)((?:\\\\)*)" + upper, "$1" + lower)
-    return F.when(value.rlike(_CONTROL_CLASS), fixed).otherwise(body)
+    return F.when(text.contains("\\u00"), fixed).otherwise(text)
+
+
+def json_values(values: list[Column]) -> Column:
+    """The JSON text of each string value, as an array in the same order:
+    a quoted, escaped string or ``null``.
+
+    All values go through one JSON writer call per row; the array text is
+    then cut into its items."""
+    text = _lowercase_hex_escapes(F.to_json(F.array(*[v.cast("string") for v in values])))
+    body = F.substring(text, 2, F.length(text) - 2)
+    return F.regexp_extract_all(body, F.lit(_ARRAY_ITEM), 1)
 
 
 def row_json(columns: Iterable[str], nan_as_text: bool = False) -> Column:
-    """Key-sorted JSON object text of the named columns."""
+    """Key-sorted JSON object text of the named columns.
+
+    ``nan_as_text`` writes a null as the string ``"nan"``, which is how a
+    history written from pandas frames fingerprinted empty cells."""
     names = sorted(columns)
+    values = [F.col(n).cast("string") for n in names]
+    if nan_as_text:
+        values = [F.coalesce(v, F.lit("nan")) for v in values]
+    items = json_values(values)
     parts: list[Column] = [F.lit("{")]
     for i, name in enumerate(names):
         key = ("" if i == 0 else ", ") + '"' + name + '": '
         parts.append(F.lit(key))
-        parts.append(json_value(F.col(name), nan_as_text))
+        parts.append(items[i])
     parts.append(F.lit("}"))
     return F.concat(*parts)
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordprep.sources.store import materialize
+
 
 def shingles(text: F.Column, width: int = 3) -> F.Column:
     """Distinct sequences of ``width`` consecutive words (split on
@@ -35,10 +37,16 @@ def minhash(sets: F.Column, num_hashes: int) -> F.Column:
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 6) -> DataFrame:
     """Pairs id_a < id_b whose shingle sets have Jaccard similarity at least
     ``threshold``, with the exact ``jaccard``.  ``docs`` has ``building_id``
-    and ``shingles`` (non-empty arrays)."""
-    members = docs.select("building_id", F.array_sort("shingles").alias("s")).withColumn("set_id", F.sha2(F.array_join("s", "\u0001"), 256))
-    sets = members.groupBy("set_id").agg(F.first("s").alias("s")).checkpoint()
-    sig = sets.select("set_id", "s", minhash(F.col("s"), bands * rows).alias("sig"))
+    and ``shingles``; empty sets are left out.
+
+    The shingle sets are computed once into a stored table, so the text
+    cleaning upstream runs a single time however often the sets are read."""
+    members = materialize(
+        docs.select("building_id", F.array_sort("shingles").alias("s")),
+        "shingle-sets",
+    ).where(F.size("s") > 0).withColumn("set_id", F.sha2(F.array_join("s", "\u0001"), 256))
+    sets = materialize(members.groupBy("set_id").agg(F.first("s").alias("s")), "distinct-shingle-sets")
+    sig = sets.select("set_id", minhash(F.col("s"), bands * rows).alias("sig"))
     keyed = sig.select(
         "set_id",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),

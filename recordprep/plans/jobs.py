@@ -648,7 +648,7 @@ def near_duplicate_summaries(spark: SparkSession, tables_dir: str, threshold: fl
     snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("historique_sommaire",))
     texts = snap.select("building_id", F.lower(tx.strip_html(F.col("historique_sommaire"))).alias("text"))
     docs = texts.select("building_id", similarity.shingles(F.col("text")).alias("shingles"))
-    return similarity.near_duplicates(docs.where(F.size("shingles") > 0), threshold)
+    return similarity.near_duplicates(docs, threshold)
 
 
 def typology_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

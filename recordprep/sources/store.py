@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from recordprep.session import scratch_dir
+
 _SNAPSHOT = re.compile(r"^(\d{5})-(replace|append)$")
 
 
@@ -92,6 +94,20 @@ class StageTable:
         return reader.parquet(*paths)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a fresh Parquet folder under the session's
+    checkpoint root and return the stored rows.
+
+    Later steps that read the result several times (self-joins, loops) then
+    read files instead of recomputing the lineage, the lineage is cut, and a
+    lost executor costs a re-read rather than a recomputation.  Unlike
+    ``DataFrame.checkpoint`` the rows are computed only once."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+    return spark.read.parquet(path)
+
+
 def iso_utc(ts: Column) -> Column:
     """ISO 8601 UTC text ending in 'Z', with a fraction only when nonzero."""
     full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

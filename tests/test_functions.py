@@ -49,6 +49,17 @@ def test_hash_matches_python_json(spark, rows):
     assert got == [_python_hash({"b": b, "a": a}) for b, a in rows]
 
 
+_JSONY = st.lists(st.sampled_from(list('",\\[]{}nul: é\x0b\x1f\t\n') + ["\\u000B", "null", '","']), max_size=8).map("".join)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(*[st.one_of(st.none(), _JSONY)] * 4), min_size=1, max_size=10))
+def test_hash_of_values_that_look_like_json(spark, rows):
+    df = spark.createDataFrame(rows, "d string, c string, b string, a string")
+    got = [r[0] for r in df.select(hashing.row_hash(["d", "c", "b", "a"])).collect()]
+    assert got == [_python_hash(dict(zip("dcba", r))) for r in rows]
+
+
 def test_hash_escapes_control_characters(spark):
     # Made-up values holding control characters and a literal backslash-u.
     values = ["a\x0bb", "\x1f\x01", "x\\u000By", 'q"\\', "tab\tline\nfeed\r\f\b"]
