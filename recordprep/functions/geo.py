@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # GRS80 ellipsoid.
@@ -55,15 +55,20 @@ class LambertConic:
         theta = self.n * (math.radians(lon) - self.lon0)
         return self.x0 + rho * math.sin(theta), self.y0 + self.rho0 - rho * math.cos(theta)
 
-    def inverse(self, x: Column, y: Column) -> tuple[Column, Column]:
-        """Metres to (latitude, longitude) in degrees, as Column expressions."""
+    def _polar(self, x: Column, y: Column) -> tuple[Column, Column]:
         dx = x - F.lit(self.x0)
         dy = F.lit(self.rho0) - (y - F.lit(self.y0))
         sign = 1.0 if self.n > 0 else -1.0
         rho = F.lit(sign) * F.sqrt(dx * dx + dy * dy)
         theta = F.atan2(F.lit(sign) * dx, F.lit(sign) * dy)
+        return rho, theta
+
+    def _chi(self, rho: Column) -> Column:
+        """Conformal latitude from the polar radius."""
         t = F.pow(rho / F.lit(_A * self.big_f), F.lit(1.0 / self.n))
-        chi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
+        return F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
+
+    def _degrees(self, chi: Column, theta: Column) -> tuple[Column, Column]:
         phi = (
             chi
             + F.lit(self.c2) * F.sin(F.lit(2.0) * chi)
@@ -74,6 +79,27 @@ class LambertConic:
         lam = theta / F.lit(self.n) + F.lit(self.lon0)
         return F.degrees(phi), F.degrees(lam)
 
+    def inverse(self, x: Column, y: Column) -> tuple[Column, Column]:
+        """Metres to (latitude, longitude) in degrees, as Column expressions.
+        ``x`` and ``y`` are repeated inside; pass plain columns, or use
+        ``inverse_columns`` for derived ones."""
+        rho, theta = self._polar(x, y)
+        return self._degrees(self._chi(rho), theta)
+
+    def inverse_columns(self, df: DataFrame, x: Column, y: Column, lat: str, lon: str) -> DataFrame:
+        """Add ``lat``/``lon`` degrees computed from metre columns ``x``/``y``.
+
+        Each intermediate (the parsed input, the polar coordinates, the
+        conformal latitude) is its own projection, so it is computed once per
+        row instead of being copied into every place that uses it."""
+        tmp = ["_lcc_x", "_lcc_y", "_lcc_rho", "_lcc_theta", "_lcc_chi"]
+        df = df.withColumns({"_lcc_x": x, "_lcc_y": y})
+        rho, theta = self._polar(F.col("_lcc_x"), F.col("_lcc_y"))
+        df = df.withColumns({"_lcc_rho": rho, "_lcc_theta": theta})
+        df = df.withColumn("_lcc_chi", self._chi(F.col("_lcc_rho")))
+        out_lat, out_lon = self._degrees(F.col("_lcc_chi"), F.col("_lcc_theta"))
+        return df.withColumns({lat: out_lat, lon: out_lon}).drop(*tmp)
+
 
 # EPSG:32198, NAD83 / Quebec Lambert: standard parallels 60 and 46 degrees
 # north, origin 44 N 68.5 W, no false easting or northing.
@@ -86,6 +112,12 @@ def lambert_to_wgs84(x: Column, y: Column) -> tuple[Column, Column]:
     return QUEBEC_LAMBERT.inverse(x, y)
 
 
+def with_wgs84(df: DataFrame, x: Column, y: Column, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """``df`` with ``lat``/``lon`` degrees from Quebec Lambert metres ``x``/``y``,
+    each intermediate computed once per row."""
+    return QUEBEC_LAMBERT.inverse_columns(df, x, y, lat, lon)
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                 radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres on a sphere."""

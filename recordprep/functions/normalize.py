@@ -25,20 +25,21 @@ def direction_key(direction: Column) -> Column:
     return F.regexp_replace(F.lower(unicode_trim(direction)), r"\.$", "")
 
 
+# Direction keys (case-folded, no outer spaces or final dot) and the full
+# French words they stand for.
+DIRECTION_WORDS = {"e": "Est", "est": "Est", "o": "Ouest", "ouest": "Ouest"}
+
+
 def normalize_direction(direction: Column) -> Column:
     """'E'/'Est' -> 'Est' and 'O'/'Ouest' -> 'Ouest', ignoring case, outer
     spaces and a final dot; other values pass unchanged."""
-    key = direction_key(direction)
-    return (
-        F.when(key.isin("e", "est"), F.lit("Est"))
-        .when(key.isin("o", "ouest"), F.lit("Ouest"))
-        .otherwise(direction)
-    )
+    words = F.create_map(*[F.lit(x) for kv in DIRECTION_WORDS.items() for x in kv])
+    return F.coalesce(F.try_element_at(words, direction_key(direction)), direction)
 
 
 def is_mapped_direction(direction: Column) -> Column:
     """True when the direction is one of the forms ``normalize_direction`` maps."""
-    return direction_key(direction).isin("e", "est", "o", "ouest")
+    return direction_key(direction).isin(*DIRECTION_WORDS)
 
 
 def cast_year(value: Column, low: int = profile.YEAR_MIN, high: int = profile.YEAR_MAX) -> Column:
@@ -79,8 +80,7 @@ def in_box(
 
 
 def _part(value: Column) -> Column:
-    cleaned = collapse_whitespace(value)
-    return F.when(cleaned != "", cleaned)
+    return F.nullif(collapse_whitespace(value), F.lit(""))
 
 
 def format_address(civic: Column, street_type: Column, street: Column, direction: Column) -> Column:
@@ -88,20 +88,16 @@ def format_address(civic: Column, street_type: Column, street: Column, direction
 
     Parts are trimmed with inner whitespace collapsed, and empty parts are
     null.  The street type is omitted when the street name already starts with
-    it; the number and comma are omitted when there is no number."""
+    it; the number and comma are omitted when there is no number.  Every part
+    is referred to once (``nullif`` and ``concat_ws`` skip nulls), so the
+    expression stays small enough for generated code."""
     number = _part(civic)
-    kind = F.lower(_part(street_type))
     name = _part(street)
-    way = _part(normalize_direction(_part(direction)))
     first_word = F.lower(F.split(name, " ").getItem(0))
-    kind = F.when(name.isNotNull() & (first_word == kind), F.lit(None).cast("string")).otherwise(kind)
-    street_part = F.concat_ws(" ", kind, name, way)
-    street_part = F.when(street_part != "", street_part)
-    return (
-        F.when(number.isNotNull() & street_part.isNotNull(), F.concat(number, F.lit(", "), street_part))
-        .when(number.isNotNull(), number)
-        .otherwise(street_part)
-    )
+    kind = F.nullif(F.lower(_part(street_type)), first_word)
+    way = _part(normalize_direction(_part(direction)))
+    street_part = F.nullif(F.concat_ws(" ", kind, name, way), F.lit(""))
+    return F.nullif(F.concat_ws(", ", number, street_part), F.lit(""))
 
 
 def borough_key(name: Column) -> Column:

@@ -10,10 +10,10 @@ from recordprep.operators.common import broadcast_if_small, building_id, latest_
 from recordprep.operators.incremental import with_record_hash
 
 
-def identified(rows: DataFrame) -> DataFrame:
-    """Hashed rows with a real building id (``building_id``: trimmed, not
-    null, '' or the placeholder)."""
-    hashed = rows if "record_hash" in rows.columns else with_record_hash(rows)
+def identified(rows: DataFrame, with_hash: bool = True) -> DataFrame:
+    """Rows with a real building id (``building_id``: trimmed, not null, ''
+    or the placeholder), fingerprinted unless ``with_hash`` is false."""
+    hashed = rows if not with_hash or "record_hash" in rows.columns else with_record_hash(rows)
     return hashed.withColumn("building_id", building_id(F.col("identifiant_batiment"))).where(
         F.col("building_id").isNotNull()
     )
@@ -23,14 +23,18 @@ def _with_files(rows: DataFrame, files: DataFrame, *cols: str) -> DataFrame:
     return rows.join(broadcast_if_small(files.select("file_id", *cols)), "file_id", "left")
 
 
-def latest_snapshot(rows: DataFrame, files: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
+def latest_snapshot(rows: DataFrame, files: DataFrame, payload: tuple[str, ...] = (),
+                    with_hash: bool = True) -> DataFrame:
     """Per building id, its row from the most recently exported file (ties:
     greater file_id, then greater line_no): building_id, file_id, line_no,
-    exported_at, record_hash and the ``payload`` columns."""
-    df = _with_files(identified(rows), files, "exported_at")
+    exported_at, record_hash (unless ``with_hash`` is false: a field inside
+    the reduced struct cannot be pruned, so callers that do not need the
+    fingerprint skip computing it) and the ``payload`` columns."""
+    df = _with_files(identified(rows, with_hash), files, "exported_at")
     order = ["exported_at", "file_id", "line_no"]
-    best = latest_by(df, "building_id", order, ["record_hash", *payload])
-    return best.select("building_id", *[F.col(f"latest.{c}").alias(c) for c in (*order, "record_hash", *payload)])
+    carried = ["record_hash", *payload] if with_hash else list(payload)
+    best = latest_by(df, "building_id", order, carried)
+    return best.select("building_id", *[F.col(f"latest.{c}").alias(c) for c in (*order, *carried)])
 
 
 def change_capture(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordprep import profile
-from recordprep.functions.geo import lambert_to_wgs84
+from recordprep.functions.geo import with_wgs84
 from recordprep.functions.normalize import in_box, parse_decimal
 from recordprep.operators.common import broadcast_if_small
 
@@ -23,16 +23,23 @@ def raw_position(df: DataFrame, lambert_only_as: str = "convert") -> DataFrame:
 
     Rows of EPSG:32198 files are converted from Lambert metres; others are
     read as degrees (x = longitude, y = latitude).  With
-    ``lambert_only_as='null'`` Lambert rows get null instead."""
-    x, y = parse_decimal(F.col("centro_x")), parse_decimal(F.col("centro_y"))
-    lam_lat, lam_lon = lambert_to_wgs84(x, y)
+    ``lambert_only_as='null'`` Lambert rows get null instead.  The parsed
+    values are their own projection, so each is parsed once per row."""
     is_lambert = F.coalesce(F.col("coord_system") == profile.QUEBEC_LAMBERT, F.lit(False))
+    df = df.withColumns({
+        "_pos_x": parse_decimal(F.col("centro_x")),
+        "_pos_y": parse_decimal(F.col("centro_y")),
+        "_pos_lambert": is_lambert,
+    })
     if lambert_only_as == "null":
-        lam_lat = lam_lon = F.lit(None).cast("double")
+        df = df.withColumns({"_pos_lat": F.lit(None).cast("double"), "_pos_lon": F.lit(None).cast("double")})
+    else:
+        df = with_wgs84(df, F.when(F.col("_pos_lambert"), F.col("_pos_x")), F.when(F.col("_pos_lambert"), F.col("_pos_y")),
+                        "_pos_lat", "_pos_lon")
     return df.withColumns({
-        "latitude": F.when(is_lambert, lam_lat).otherwise(y),
-        "longitude": F.when(is_lambert, lam_lon).otherwise(x),
-    })
+        "latitude": F.when(F.col("_pos_lambert"), F.col("_pos_lat")).otherwise(F.col("_pos_y")),
+        "longitude": F.when(F.col("_pos_lambert"), F.col("_pos_lon")).otherwise(F.col("_pos_x")),
+    }).drop("_pos_x", "_pos_y", "_pos_lambert", "_pos_lat", "_pos_lon")
 
 
 def boxed(df: DataFrame) -> DataFrame:

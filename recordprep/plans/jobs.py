@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordprep import profile
 from recordprep.functions import text as tx
 from recordprep.functions.entities import extract_entities as entity_struct
-from recordprep.functions.geo import lambert_to_wgs84 as to_degrees
+from recordprep.functions.geo import with_wgs84
 from recordprep.functions.normalize import (
     borough_key,
     cast_year,
@@ -38,6 +38,7 @@ from recordprep.plans import load, stages
 from recordprep.session import scratch_dir
 from recordprep.sources import inbox as ib
 from recordprep.sources import store
+from recordprep.sources.store import materialize
 from recordprep.sources.tables import Tables
 
 # Run instant used when a job is not given one, so that re-runs are
@@ -289,8 +290,8 @@ def lambert_to_wgs84(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of Lambert files converted to degrees (no box check)."""
     t = _t(spark, tables_dir)
     df = with_coord_system(t.building_export_rows, t.export_files).where(F.col("coord_system") == profile.QUEBEC_LAMBERT)
-    lat, lon = to_degrees(parse_decimal(F.col("centro_x")), parse_decimal(F.col("centro_y")))
-    return df.select(*KEYS, lat.alias("latitude"), lon.alias("longitude"))
+    df = with_wgs84(df, parse_decimal(F.col("centro_x")), parse_decimal(F.col("centro_y")))
+    return df.select(*KEYS, "latitude", "longitude")
 
 
 def in_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,11 +356,17 @@ def contract_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of the normalized contract before the box check."""
     t = _t(spark, tables_dir)
     df = with_coord_system(_clean_kept(t), t.export_files)
-    x = contracts.parse_decimal_keep_special(F.col("centro_x"))
-    y = contracts.parse_decimal_keep_special(F.col("centro_y"))
-    lam_lat, lam_lon = to_degrees(x, y)
     lam = F.coalesce(F.col("coord_system") == profile.QUEBEC_LAMBERT, F.lit(False))
-    df = df.withColumns({"latitude": F.when(lam, lam_lat).otherwise(y), "longitude": F.when(lam, lam_lon).otherwise(x)})
+    df = df.withColumns({
+        "_x": contracts.parse_decimal_keep_special(F.col("centro_x")),
+        "_y": contracts.parse_decimal_keep_special(F.col("centro_y")),
+        "_lambert": lam,
+    })
+    df = with_wgs84(df, F.when(F.col("_lambert"), F.col("_x")), F.when(F.col("_lambert"), F.col("_y")), "_lat", "_lon")
+    df = df.withColumns({
+        "latitude": F.when(F.col("_lambert"), F.col("_lat")).otherwise(F.col("_y")),
+        "longitude": F.when(F.col("_lambert"), F.col("_lon")).otherwise(F.col("_x")),
+    })
     return contracts.violations(df, KEYS, contracts.normalized_rules())
 
 
@@ -543,7 +550,7 @@ def construction_decade_histogram(spark: SparkSession, tables_dir: str) -> DataF
 
 def _current_rows(t: Tables) -> DataFrame:
     """Each building's latest raw row, with its source columns."""
-    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=tuple(SOURCE))
+    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=tuple(SOURCE), with_hash=False)
     return snap.drop("exported_at")
 
 
@@ -585,10 +592,15 @@ def approx_year_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_positions(t: Tables) -> DataFrame:
     """building_id, latitude, longitude of each building's latest row that
-    has a position inside the box."""
-    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("centro_x", "centro_y"))
-    pos = positions(snap, t.export_files)
-    return pos.where(F.col("latitude").isNotNull()).select("building_id", "latitude", "longitude")
+    has a position inside the box.
+
+    Positions are computed on the rows and carried through the latest-row
+    reduction, so the filter on them stays above the aggregate instead of
+    being pushed into (and copying) the coordinate arithmetic."""
+    located = positions(t.building_export_rows.select("file_id", "line_no", "identifiant_batiment", "centro_x", "centro_y"),
+                        t.export_files)
+    snap = history.latest_snapshot(located, t.export_files, payload=("latitude", "longitude"), with_hash=False)
+    return snap.where(F.col("latitude").isNotNull()).select("building_id", "latitude", "longitude")
 
 
 def nearby_heritage_pairs(spark: SparkSession, tables_dir: str, distance_m: float = 50.0) -> DataFrame:
@@ -633,7 +645,7 @@ def building_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of buildings linked when their latest rows share street name
     and start year."""
     t = _t(spark, tables_dir)
-    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("voie", "debut_des_travaux"))
+    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("voie", "debut_des_travaux"), with_hash=False)
     street = F.lower(unicode_trim(F.col("voie")))
     year = cast_year(F.col("debut_des_travaux"))
     group = F.when((street != "") & year.isNotNull(), F.concat(street, F.lit("|"), year.cast("string")))
@@ -645,31 +657,63 @@ def building_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_summaries(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     t = _t(spark, tables_dir)
-    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("historique_sommaire",))
+    snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("historique_sommaire",), with_hash=False)
     texts = snap.select("building_id", F.lower(tx.strip_html(F.col("historique_sommaire"))).alias("text"))
     docs = texts.select("building_id", similarity.shingles(F.col("text")).alias("shingles"))
     return similarity.near_duplicates(docs, threshold)
 
 
-def typology_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def _typology_docs(t: Tables) -> DataFrame:
+    """One row per building from its latest row: the cleaned typology as
+    label (null when missing) and its name plus stripped summary as text,
+    stored once because model fitting reads it several times."""
     snap = history.latest_snapshot(t.building_export_rows, t.export_files,
-                                   payload=("nom_historique", "typologie", "historique_sommaire"))
+                                   payload=("nom_historique", "typologie", "historique_sommaire"), with_hash=False)
     docs = snap.select(
         "building_id",
         audits.cleaned_name(F.col("typologie")).alias("label_text"),
         F.concat_ws(" ", tx.fix_encoding(F.col("nom_historique")), tx.strip_html(tx.fix_encoding(F.col("historique_sommaire")))).alias("features_text"),
     )
-    predictions, _ = learning.classify_typology(docs)
+    return materialize(docs, "typology-docs")
+
+
+def typology_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted typology of buildings without one and of the held-out test
+    buildings, from a naive Bayes model of names and summaries."""
+    predictions, _ = learning.classify_typology(_typology_docs(_t(spark, tables_dir)))
     return predictions
 
 
-def borough_from_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
+def typology_model_quality(spark: SparkSession, tables_dir: str) -> dict:
+    """Test accuracy and majority-class rate of the typology model."""
+    return learning.classify_typology(_typology_docs(_t(spark, tables_dir)), evaluate=True)[1]
+
+
+def _borough_sets(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """(training, targets) for the borough model.  Training: rows kept by
+    cleaning and normalization with a position in the box.  Targets: rows
+    with a position whose borough is unknown or null.  The normalized
+    positions are stored once, because model fitting reads its input several
+    times."""
     cleaned = stages.clean(t.building_export_rows)
     norm = stages.normalize(cleaned.withColumn("_clean_status", F.col("status")), t.export_files, t.district_names)
-    norm = norm.where(F.col("latitude").isNotNull())
+    norm = materialize(norm.select("file_id", "line_no", "latitude", "longitude", "district_id", "status", "_clean_status"),
+                       "borough-positions").where(F.col("latitude").isNotNull())
     training = norm.where((F.col("_clean_status") == "kept") & (F.col("status") == "kept"))
     targets = norm.where(F.col("district_id").isNull())
+    return training, targets
+
+
+def borough_from_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted official borough of rows with a position but no known
+    borough, from a model of the rows whose borough is known."""
+    training, targets = _borough_sets(_t(spark, tables_dir))
     predictions, _ = learning.borough_from_position(training, targets)
     return predictions
+
+
+def borough_model_quality(spark: SparkSession, tables_dir: str) -> dict:
+    """Holdout accuracy of the borough model (20% of training rows, chosen
+    by a hash of file and line)."""
+    training, targets = _borough_sets(_t(spark, tables_dir))
+    return learning.borough_from_position(training, targets, evaluate=True)[1]

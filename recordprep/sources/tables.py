@@ -4,19 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables with one row per exported line, stored fingerprint, published record
+# or received file: they grow with the register and carry the row-wise work.
+ROW_TABLES = frozenset({"building_export_rows", "ingested_records", "curated_buildings", "inbox_files"})
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows dealt round-robin over ``partitions`` (default: the cores the
+    session can use at once) when the scan gives fewer splits than that.
+
+    A small input stored in one file and one row group is otherwise read by a
+    single task, and every row-wise step (fingerprints, HTML, encoding repair,
+    entity rules) runs on one core.  A large input already comes in many splits
+    and is returned unchanged, without a shuffle."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read table ``name`` from ``tables_dir``.  The path must exist, so a
-    missing source fails before any work starts."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    missing source fails before any work starts.  ``spread_rows`` spreads a
+    scan with too few splits over the session's cores."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 class Tables:
-    """The register tables of one folder, read lazily by name."""
+    """The register tables of one folder, read lazily by name; the row
+    tables are spread over the session's cores when stored in too few
+    splits."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -25,4 +47,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        return read_table(self.spark, self.dir, name, spread_rows=name in ROW_TABLES)
