@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recordprep import profile
 from recordprep.functions.geo import EARTH_RADIUS_M, haversine_m
+from recordprep.sources.store import materialize
 
 _M_PER_DEG = EARTH_RADIUS_M * math.pi / 180.0
 
@@ -58,22 +59,42 @@ def pairs_within(points: DataFrame, distance_m: float = 50.0, lat_limit: float =
     return joined.select("id_a", "id_b", dist.alias("distance_m")).where(F.col("distance_m") <= distance_m)
 
 
+def _smallest_ids_per_position(pts: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` smallest ids at each exact position.  Filtering a
+    row_number lets Spark keep only that many rows per position in every map
+    task before the shuffle, so a position shared by a large share of all
+    buildings sends few rows."""
+    w = Window.partitionBy("latitude", "longitude").orderBy("building_id")
+    return pts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+
+
 def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs(profile.LAT_MIN), abs(profile.LAT_MAX)),
                        area_deg2: float | None = None) -> DataFrame:
     """For each id, the k nearest other ids (ties by smaller id), exactly.
 
-    Cells are sized so that a cell holds about k points on average.  Each
+    The search runs over distinct positions, so many buildings at one
+    position cost no more than one.  Only the k + 1 smallest ids of a
+    position can be among anyone's k nearest (all ids there are equally
+    far, and smaller ids win ties), so they are the only candidates it
+    offers.  Each position gets its k + 1 nearest candidates; each id at the
+    position then drops itself and keeps the first k.
+
+    Cells are sized so that a cell holds about k positions on average.  Each
     round searches the rings of cells up to ``reach`` around every unresolved
-    point; a point is resolved once its k-th distance is within the radius
-    those rings are sure to cover, or when the rings cover every cell.
-    Unresolved points double their reach in the next round."""
-    pts = points.select("building_id", "latitude", "longitude").cache()
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("latitude").alias("a"), F.max("latitude").alias("b"),
-                    F.min("longitude").alias("c"), F.max("longitude").alias("d")).first()
+    position; a position is resolved once its (k+1)-th distance is within the
+    radius those rings are sure to cover, or when the rings cover every cell.
+    Unresolved positions double their reach in the next round.  Every round's
+    results are stored, which cuts the lineage of the loop."""
+    spark = points.sparkSession
+    pts = points.select("building_id", "latitude", "longitude")
+    want = k + 1
+    cand = materialize(_smallest_ids_per_position(pts, want), "knn-candidates")
+    places = materialize(cand.select("latitude", "longitude").distinct(), "knn-positions")
+    stats = places.agg(F.count(F.lit(1)).alias("n"), F.min("latitude").alias("a"), F.max("latitude").alias("b"),
+                       F.min("longitude").alias("c"), F.max("longitude").alias("d")).first()
     n = stats["n"]
     if not n:
-        pts.unpersist()
-        return points.sparkSession.createDataFrame([], "building_id string, rank int, neighbour_id string, distance_m double")
+        return spark.createDataFrame([], "building_id string, rank int, neighbour_id string, distance_m double")
     area = area_deg2 or max((stats["b"] - stats["a"]) * (stats["d"] - stats["c"]), 1e-12)
     dlat = max(math.sqrt(area * k / n), 1e-6)
     dlon = dlat / math.cos(math.radians(lat_limit))
@@ -81,36 +102,38 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
     # Smallest ground extent of one cell, in metres.
     cell_m = min(dlat * _M_PER_DEG, dlon * _M_PER_DEG * math.cos(math.radians(lat_limit))) / 1.01
 
-    grid = _cells(pts, dlat, dlon)
-    targets = grid.select(F.col("building_id").alias("_id"), F.col("latitude").alias("_lat"),
-                          F.col("longitude").alias("_lon"), "_cy", "_cx")
+    grid = _cells(cand, dlat, dlon)
+    targets = _cells(places, dlat, dlon).select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_cy", "_cx")
+    key = ["_lat", "_lon"]
     results = []
     reach = 1
     while True:
         probe = _neighbour_cells(targets, reach)
-        cand = probe.join(grid, ["_cy", "_cx"]).where(F.col("_id") != F.col("building_id"))
-        cand = cand.select("_id", F.col("building_id").alias("neighbour_id"),
-                           haversine_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
-        w = Window.partitionBy("_id").orderBy("distance_m", "neighbour_id")
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        found = probe.join(grid, ["_cy", "_cx"]).select(
+            *key, F.col("building_id").alias("neighbour_id"),
+            haversine_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
+        w = Window.partitionBy(*key).orderBy("distance_m", "neighbour_id")
+        top = found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= want)
         final = reach >= span
-        kth = top.groupBy("_id").agg(F.max("distance_m").alias("_kth"), F.count(F.lit(1)).alias("_m"))
-        ok = F.lit(True) if final else ((F.col("_m") >= k) & (F.col("_kth") <= reach * cell_m))
-        status = targets.select("_id").join(kth, "_id", "left").withColumn("_ok", F.coalesce(ok, F.lit(final)))
-        status = status.checkpoint()
-        done = status.where("_ok").select("_id")
-        results.append(top.join(done, "_id", "left_semi").checkpoint())
+        kth = top.groupBy(*key).agg(F.max("distance_m").alias("_kth"), F.count(F.lit(1)).alias("_m"))
+        ok = F.lit(True) if final else ((F.col("_m") >= want) & (F.col("_kth") <= reach * cell_m))
+        status = materialize(targets.select(*key).join(kth, key, "left").withColumn("_ok", F.coalesce(ok, F.lit(final))),
+                             "knn-status")
+        results.append(materialize(top.join(status.where("_ok").select(*key), key, "left_semi"), "knn-found"))
         if final:
             break
-        targets = targets.join(status.where(~F.col("_ok")).select("_id"), "_id", "left_semi").checkpoint()
+        targets = materialize(targets.join(status.where(~F.col("_ok")).select(*key), key, "left_semi"), "knn-targets")
         if targets.isEmpty():
             break
         reach *= 2
-    pts.unpersist()
-    out = results[0]
+    near = results[0]
     for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(F.col("_id").alias("building_id"), F.col("rank").cast("int"), "neighbour_id", "distance_m")
+        near = near.unionByName(r)
+    near = near.select(F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"), "neighbour_id", "distance_m")
+    per_id = pts.join(near, ["latitude", "longitude"]).where(F.col("neighbour_id") != F.col("building_id"))
+    w = Window.partitionBy("building_id").orderBy("distance_m", "neighbour_id")
+    ranked = per_id.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("building_id", F.col("rank").cast("int"), "neighbour_id", "distance_m")
 
 
 def grid_density(points: DataFrame, cell: float = 0.01, lon0: float = profile.LON_MIN, lat0: float = profile.LAT_MIN) -> DataFrame:

@@ -411,3 +411,25 @@ def test_approx_quantiles_rank_error(spark, sf001):
         for q, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             lo, hi = sum(y < v for y in ys), sum(y <= v for y in ys)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_neighbours_with_many_buildings_at_one_position(spark):
+    # Made-up positions: a crowded corner (many ids at one point), a second
+    # shared point and scattered single buildings.
+    import random
+
+    from recordprep.operators import spatial
+
+    rng = random.Random(11)
+    pts = [(f"h{i:03d}", 45.5, -73.6) for i in range(40)]
+    pts += [(f"s{i:02d}", 45.51, -73.61) for i in range(3)]
+    pts += [(f"x{i:03d}", 45.5 + rng.uniform(-0.02, 0.02), -73.6 + rng.uniform(-0.02, 0.02)) for i in range(60)]
+    df = spark.createDataFrame(pts, "building_id string, latitude double, longitude double")
+    k = 4
+    expected = {}
+    for a, la, lo in pts:
+        cand = sorted((_haversine((la, lo), (lb, lob)), b) for b, lb, lob in pts if b != a)[:k]
+        expected.update({(a, i + 1): (b, d) for i, (d, b) in enumerate(cand)})
+    got = {(r.building_id, r.rank): (r.neighbour_id, r.distance_m) for r in spatial.nearest_neighbours(df, k).collect()}
+    assert set(got) == set(expected)
+    assert all(got[key][0] == expected[key][0] and got[key][1] == pytest.approx(expected[key][1], abs=1e-6) for key in expected)
