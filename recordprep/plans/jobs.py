@@ -328,6 +328,17 @@ def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ents.select(*KEYS, "e.persons", "e.orgs", "e.dates", "e.locations")
 
 
+def entity_model_enrichment(spark: SparkSession, tables_dir: str, load_model) -> DataFrame:
+    """Persons, organizations and places in each stripped summary found by a
+    supplied model (see ``functions.entities.model_entities``); dates by the
+    year rule.  Needs a model, so it is not one of the fixed-signature jobs."""
+    from recordprep.functions.entities import model_entities
+
+    rows = _t(spark, tables_dir).building_export_rows
+    ents = rows.select(*KEYS, model_entities(tx.strip_html(F.col("historique_sommaire")), load_model).alias("e"))
+    return ents.select(*KEYS, "e.persons", "e.orgs", "e.dates", "e.locations")
+
+
 # --- stages ------------------------------------------------------------------
 
 CLEAN_COLUMNS = [*KEYS, *SOURCE, "record_hash", "status", "reasons"]

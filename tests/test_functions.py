@@ -152,3 +152,36 @@ def test_entities(spark):
     assert "rue des Érables" in first["locations"]
     assert "Compagnie des Forges du Nord" in first["orgs"]
     assert tuple(rows[1]["e"]) == ([], [], [], [])
+
+
+def _capitalized_pairs_model():
+    """A made-up stand-in for a language model: two capitalized words after
+    'par' are a person, a word after 'Banque' an organization, and a word
+    after 'rue' a place."""
+    import re
+
+    def tag(texts):
+        out = []
+        for t in texts:
+            spans = [("PER", m) for m in re.findall(r"par (\w+ \w+)", t)]
+            spans += [("ORG", "Banque " + m) for m in re.findall(r"Banque (\w+)", t)]
+            spans += [("LOC", "rue " + m) for m in re.findall(r"rue (\w+)", t)]
+            spans += [("MISC", "ignored")]
+            # The first span again, to check that repeats are dropped.
+            out.append(spans + spans[:1])
+        return out
+
+    return tag
+
+
+def test_model_entities_from_supplied_model(spark):
+    values = ["Construit par Jean Dupont pour la Banque Molson, rue Notre en 1846.", None, "", "Rien 1599 et 2031."]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(2)
+    got = {r.v: r.e for r in df.select("v", entities.model_entities(F.col("v"), _capitalized_pairs_model).alias("e")).collect()}
+    first = got[values[0]]
+    assert first.persons == ["Jean Dupont"]
+    assert first.orgs == ["Banque Molson"]
+    assert first.locations == ["rue Notre"]
+    assert first.dates == ["1846"]
+    for v in values[1:]:
+        assert (got[v].persons, got[v].orgs, got[v].dates, got[v].locations) == ([], [], [], [])
