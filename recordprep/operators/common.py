@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from recordprep import profile
 from recordprep.functions.normalize import unicode_trim
 
-# Largest side, in rows, that a join may broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, in rows, that a join may broadcast: the file and borough
+# tables have rows of about 100 bytes, so this keeps a broadcast near 10 MB.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

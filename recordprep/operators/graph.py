@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordprep.sources.store import materialize
+
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges (node, root) linking every member of a group to the group's
@@ -24,19 +26,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Each round takes, for every node, the smallest label among itself and its
     neighbours, then jumps each label to its own label (pointer jumping), so
-    long chains shrink geometrically.  Each round is checkpointed to cut the
-    lineage; the loop ends when no label changes."""
-    both = edges.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+    long chains shrink geometrically.  Each round's labels are stored under
+    the checkpoint folder, which cuts the lineage and computes the round once;
+    the loop ends when no label changes."""
+    both = materialize(edges.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
         edges.select(F.col("root").alias("a"), F.col("node").alias("b"))
-    ).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    ).distinct(), "component-edges")
+    labels = materialize(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")),
+                         "component-labels")
     for _ in range(max_rounds):
         via_edges = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         best = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = best.join(parent, "label", "left").select(
+        jumped = materialize(best.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
+        ), "component-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():
