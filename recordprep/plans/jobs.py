@@ -162,6 +162,20 @@ def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def strip_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header columns of each received file with outer whitespace trimmed;
+    inner spaces and case are kept."""
+    cols = ib.header_columns(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    return cols.select("file_id", "position", "raw_name", unicode_trim(F.col("raw_name")).alias("name"))
+
+
+def lowercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header columns of each received file lowercased, nothing else changed
+    (no trimming, no snake-casing)."""
+    cols = ib.header_columns(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    return cols.select("file_id", "position", "raw_name", F.lower(F.col("raw_name")).alias("name"))
+
+
 def missing_source_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source columns absent from each file's header."""
     files = ib.decoded_files(_t(spark, tables_dir).inbox_files)

@@ -213,6 +213,22 @@ def test_header_normalization(spark, sf001):
     assert multiset(jobs.header_normalization(spark, sf001).collect()) == multiset(expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_strip_and_lowercase_column_names(spark, folder):
+    from tests.conftest import data_root
+
+    tables = str(data_root() / folder)
+    enc = {r.file_id: r.encoding for r in jobs.detect_file_encoding(spark, tables).collect()}
+    stripped, lowered = [], []
+    for f in rows_of(tables, "inbox_files"):
+        header = py_records(py_decode(f["content"], enc[f["file_id"]]))[0]
+        for i, raw in enumerate(header, start=1):
+            stripped.append((f["file_id"], i, raw, raw.strip()))
+            lowered.append((f["file_id"], i, raw, raw.lower()))
+    assert multiset(jobs.strip_column_names(spark, tables).collect()) == multiset(stripped)
+    assert multiset(jobs.lowercase_column_names(spark, tables).collect()) == multiset(lowered)
+
+
 def test_ingest_inbox_files_against_python(spark, sf001):
     files = rows_of(sf001, "inbox_files")
     known = {r["record_hash"] for r in rows_of(sf001, "ingested_records")}
