@@ -18,11 +18,16 @@ from recordprep.sources.store import materialize
 
 def shingles(text: F.Column, width: int = 3) -> F.Column:
     """Distinct sequences of ``width`` consecutive words (split on
-    whitespace); empty when the text has fewer words."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\p{IsWhite_Space}+"), lambda w: w != "")
-    n = F.size(words) - width + 1
-    starts = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, width), " ")))
+    whitespace), in order of first appearance; empty when the text has fewer
+    words.
+
+    Whitespace runs become one space; then one regular expression pass finds
+    every word start and captures, in a look-ahead, the ``width`` words that
+    begin there, so the overlapping windows come out of a single scan."""
+    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{IsWhite_Space}+", " "))
+    window = " ".join(["[^ ]+"] * width)
+    found = F.regexp_extract_all(spaced, F.lit(f"(?<![^ ])(?=({window}))"), 1)
+    return F.array_distinct(found)
 
 
 def minhash(sets: F.Column, num_hashes: int) -> F.Column:
