@@ -93,11 +93,13 @@ def _landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(broadcast_if_small(files), "file_id", "left")
 
 
-def replace_writer(table: store.StageTable):
-    """foreachBatch function for complete-mode aggregates: each batch holds
-    the whole result and replaces the table all at once."""
+def append_writer(table: store.StageTable):
+    """foreachBatch function for update-mode aggregates: append the batch's
+    updated groups as a new snapshot.  Only changed groups are written, so a
+    batch costs what it changed, not the size of the table; readers reduce
+    the snapshots per group, and a replayed batch appends the same values."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, mode="replace")
+        table.write(batch)
     return write
 
 
@@ -107,7 +109,9 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
 
     The streaming state holds one row per (landing day, file) with its row
     and late-row counts; no watermark is set, so no row is ever dropped for
-    lateness.  The daily figures are summed from that table."""
+    lateness.  Each batch appends the groups it updated; the counts of a
+    group only grow, so its current counts are the largest appended.  The
+    daily figures are summed from that table."""
     root = root or scratch_dir(spark, "landing-stream")
     table = store.StageTable(spark, f"{root}/day_file_counts")
     rows = _landed_stream(spark, tables_dir)
@@ -115,8 +119,9 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
     agg = rows.groupBy(F.date_trunc("day", "landed_at").alias("day_start"), "file_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late_rows")
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(replace_writer(table)), f"{root}/_checkpoint")
-    per_file = table.read()
+    _run(agg.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")
+    per_file = table.read().groupBy("day_start", "file_id").agg(
+        F.max("n_rows").alias("n_rows"), F.max("n_late_rows").alias("n_late_rows"))
     return per_file.groupBy("day_start").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
@@ -124,24 +129,16 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
     )
 
 
-def latest_merge_writer(table: store.StageTable):
-    """foreachBatch function for update-mode latest-version state: merge the
-    batch's updated ids into the table, keeping the greatest version."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = batch if table.is_empty() else table.read().unionByName(batch)
-        merged = current.groupBy("building_id").agg(F.max("latest").alias("latest"))
-        table.write(merged, mode="replace")
-    return write
-
-
 def streaming_current_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Latest raw version of each building, maintained from the stream of
     landed files whatever their arrival order: the greatest (exported_at,
-    file_id, line_no) wins."""
+    file_id, line_no) wins.  Each batch appends the buildings it updated;
+    reading keeps the greatest version per building."""
     root = root or scratch_dir(spark, "state-stream")
     table = store.StageTable(spark, f"{root}/current_state")
     rows = with_record_hash(_landed_stream(spark, tables_dir))
     rows = rows.withColumn("building_id", building_id(F.col("identifiant_batiment"))).where(F.col("building_id").isNotNull())
     state = rows.groupBy("building_id").agg(F.max(F.struct("exported_at", "file_id", "line_no", "record_hash")).alias("latest"))
-    _run(state.writeStream.outputMode("update").foreachBatch(latest_merge_writer(table)), f"{root}/_checkpoint")
-    return table.read().select("building_id", "latest.file_id", "latest.line_no", "latest.exported_at", "latest.record_hash")
+    _run(state.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")
+    current = table.read().groupBy("building_id").agg(F.max("latest").alias("latest"))
+    return current.select("building_id", "latest.file_id", "latest.line_no", "latest.exported_at", "latest.record_hash")
