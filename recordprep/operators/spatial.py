@@ -79,7 +79,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
     offers.  Each position gets its k + 1 nearest candidates; each id at the
     position then drops itself and keeps the first k.
 
-    Cells are sized so that a cell holds about k positions on average.  Each
+    Cells are sized so that a crowded cell holds about k positions.  Each
     round searches the rings of cells up to ``reach`` around every unresolved
     position; a position is resolved once its (k+1)-th distance is within the
     radius those rings are sure to cover, or when the rings cover every cell.
@@ -97,6 +97,14 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
         return spark.createDataFrame([], "building_id string, rank int, neighbour_id string, distance_m double")
     area = area_deg2 or max((stats["b"] - stats["a"]) * (stats["d"] - stats["c"]), 1e-12)
     dlat = max(math.sqrt(area * k / n), 1e-6)
+    # Positions cluster (a dense centre, sparse edges): shrink the cells until
+    # a crowded cell (99th percentile of occupied cells) holds about k
+    # positions.  Sparse areas then widen their rings in later rounds, which
+    # only their own unresolved positions pay for.
+    crowded = (_cells(places, dlat, dlat / math.cos(math.radians(lat_limit)))
+               .groupBy("_cy", "_cx").count()
+               .agg(F.percentile_approx("count", 0.99).alias("c")).first()["c"]) or k
+    dlat = max(dlat / math.sqrt(max(crowded / k, 1.0)), 1e-6)
     dlon = dlat / math.cos(math.radians(lat_limit))
     span = max(int((stats["b"] - stats["a"]) / dlat), int((stats["d"] - stats["c"]) / dlon)) + 2
     # Smallest ground extent of one cell, in metres.
@@ -113,7 +121,7 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
             *key, F.col("building_id").alias("neighbour_id"),
             haversine_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
         w = Window.partitionBy(*key).orderBy("distance_m", "neighbour_id")
-        top = found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= want)
+        top = materialize(found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= want), "knn-top")
         final = reach >= span
         kth = top.groupBy(*key).agg(F.max("distance_m").alias("_kth"), F.count(F.lit(1)).alias("_m"))
         ok = F.lit(True) if final else ((F.col("_m") >= want) & (F.col("_kth") <= reach * cell_m))
