@@ -28,14 +28,16 @@ DEFAULT_RUN_INSTANT = datetime(2026, 7, 1)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` in ``tables_dir``, as
-    they appear; ``files_per_batch`` files per micro-batch."""
+                 files_per_batch: int = 1, landing_dir: str | None = None) -> DataFrame:
+    """A stream of the Parquet files of table ``name`` in ``tables_dir`` as
+    they appear, or of every Parquet file arriving in ``landing_dir`` when
+    given; ``files_per_batch`` files per micro-batch."""
+    glob = "*.parquet" if landing_dir else f"{name}.parquet"
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables_dir)
+        .parquet(landing_dir or tables_dir)
     )
 
 
@@ -86,10 +88,10 @@ def streaming_inbox_ingest(spark: SparkSession, tables_dir: str, root: str | Non
 
 # --- landed rows --------------------------------------------------------------
 
-def _landed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _landed_stream(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     schema = read_table(spark, tables_dir, "building_export_rows").schema
     files = read_table(spark, tables_dir, "export_files").select("file_id", "exported_at", "landed_at")
-    rows = table_stream(spark, tables_dir, "building_export_rows", schema)
+    rows = table_stream(spark, tables_dir, "building_export_rows", schema, landing_dir=landing_dir)
     return rows.join(broadcast_if_small(files), "file_id", "left")
 
 
@@ -104,7 +106,7 @@ def append_writer(table: store.StageTable):
 
 
 def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
-                             late_hours: float = 48.0) -> DataFrame:
+                             late_hours: float = 48.0, landing_dir: str | None = None) -> DataFrame:
     """Daily counts of landed rows by landing day, late files included.
 
     The streaming state holds one row per (landing day, file) with its row
@@ -114,7 +116,7 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
     daily figures are summed from that table."""
     root = root or scratch_dir(spark, "landing-stream")
     table = store.StageTable(spark, f"{root}/day_file_counts")
-    rows = _landed_stream(spark, tables_dir)
+    rows = _landed_stream(spark, tables_dir, landing_dir)
     late = (F.unix_micros("landed_at") - F.unix_micros("exported_at")) > F.lit(int(late_hours * 3_600_000_000))
     agg = rows.groupBy(F.date_trunc("day", "landed_at").alias("day_start"), "file_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late_rows")
@@ -129,14 +131,15 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
     )
 
 
-def streaming_current_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_current_state(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            landing_dir: str | None = None) -> DataFrame:
     """Latest raw version of each building, maintained from the stream of
     landed files whatever their arrival order: the greatest (exported_at,
     file_id, line_no) wins.  Each batch appends the buildings it updated;
     reading keeps the greatest version per building."""
     root = root or scratch_dir(spark, "state-stream")
     table = store.StageTable(spark, f"{root}/current_state")
-    rows = with_record_hash(_landed_stream(spark, tables_dir))
+    rows = with_record_hash(_landed_stream(spark, tables_dir, landing_dir))
     rows = rows.withColumn("building_id", building_id(F.col("identifiant_batiment"))).where(F.col("building_id").isNotNull())
     state = rows.groupBy("building_id").agg(F.max(F.struct("exported_at", "file_id", "line_no", "record_hash")).alias("latest"))
     _run(state.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")

@@ -43,3 +43,30 @@ def test_landing_counts(spark, sf001):
         return sorted((r[0].replace(tzinfo=None), r[1], r[2], r[3]) for r in rows)
 
     assert norm(got) == norm(expected)
+
+
+def test_streams_over_files_arriving_in_several_batches(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/building_export_rows.parquet")
+    ids = sorted(r.file_id for r in rows.select("file_id").distinct().collect())
+    landing = tempfile.mkdtemp(prefix="recordprep-landing-")
+    # Files land out of order: the newest exports first, then the older ones.
+    groups = [ids[len(ids) // 2:], ids[: len(ids) // 4], ids[len(ids) // 4: len(ids) // 2]]
+    for n, group in enumerate(groups):
+        rows.where(rows.file_id.isin(group)).coalesce(1).write.parquet(f"{landing}/arrival-{n}")
+    flat = tempfile.mkdtemp(prefix="recordprep-landing-flat-")
+    import glob
+    import shutil
+
+    for n in range(len(groups)):
+        part = glob.glob(f"{landing}/arrival-{n}/*.parquet")[0]
+        shutil.copy(part, f"{flat}/arrival-{n}.parquet")
+    root = tempfile.mkdtemp(prefix="recordprep-stream-")
+    state = streaming.streaming_current_state(spark, sf001, root=root, landing_dir=flat)
+    batch = jobs.latest_building_snapshot(spark, sf001)
+    assert collections.Counter(map(tuple, state.collect())) == collections.Counter(map(tuple, batch.collect()))
+    again = streaming.streaming_current_state(spark, sf001, root=root, landing_dir=flat)
+    assert collections.Counter(map(tuple, again.collect())) == collections.Counter(map(tuple, batch.collect()))
+    counts = streaming.streaming_landing_counts(spark, sf001, root=tempfile.mkdtemp(prefix="recordprep-stream-"),
+                                                landing_dir=flat)
+    single = streaming.streaming_landing_counts(spark, sf001, root=tempfile.mkdtemp(prefix="recordprep-stream-"))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, single.collect()))
