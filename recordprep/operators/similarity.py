@@ -10,8 +10,11 @@ compared once."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from recordprep.sources.store import materialize
 
@@ -30,13 +33,34 @@ def shingles(text: F.Column, width: int = 3) -> F.Column:
     return F.array_distinct(found)
 
 
+def _seeds(num_hashes: int, seed: int = 20_240_101) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 2**63, size=num_hashes, dtype=np.int64).view(np.uint64)
+
+
 def minhash(sets: F.Column, num_hashes: int) -> F.Column:
-    """MinHash signature: for each seed, the smallest hash over the set."""
-    hashed = F.transform(sets, lambda s: F.xxhash64(s))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda i: F.array_min(F.transform(hashed, lambda h: F.xxhash64(h, i))),
-    )
+    """MinHash signature: for each of ``num_hashes`` seeded hash functions,
+    the smallest hash over the set (non-empty sets).
+
+    Elements are hashed once on the JVM (xxhash64).  The seeded hashes, the
+    splitmix64 mix of (element xor seed), and the minima run vectorized in
+    numpy over Arrow batches: one matrix operation per set instead of
+    ``num_hashes`` interpreted lambdas per element.  The function is
+    self-contained, so executors need nothing but numpy and pandas."""
+    seeds = _seeds(num_hashes)
+    mix_1, mix_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+    def sign(element_hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in element_hashes:
+                z = np.asarray(h, dtype=np.int64).view(np.uint64)[None, :] ^ seeds[:, None]
+                z = (z ^ (z >> np.uint64(30))) * mix_1
+                z = (z ^ (z >> np.uint64(27))) * mix_2
+                z = z ^ (z >> np.uint64(31))
+                out.append(z.min(axis=1).view(np.int64))
+        return pd.Series(out)
+
+    return pandas_udf(sign, "array<bigint>")(F.transform(sets, lambda e: F.xxhash64(e)))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 6) -> DataFrame:
