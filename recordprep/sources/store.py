@@ -1,7 +1,8 @@
 """Stage tables on shared storage.
 
 A stage table is a folder of snapshot sub-folders, each written by one Spark
-job: ``00001-replace``, ``00002-append`` and so on.  A snapshot counts only
+job: ``00001-replace``, ``00002-append`` and so on, ordered by number however
+long it grows.  A snapshot counts only
 once Spark has committed it (its ``_SUCCESS`` marker exists), so readers never
 see a partial write, and a replace becomes visible all at once: readers take
 the last committed replace and every committed append after it.  Earlier rows
@@ -10,7 +11,10 @@ are never overwritten in place.
 
 from __future__ import annotations
 
+import gc
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from recordprep.session import scratch_dir
 
-_SNAPSHOT = re.compile(r"^(\d{5})-(replace|append)$")
+_SNAPSHOT = re.compile(r"^(\d{5,})-(replace|append)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -108,6 +112,30 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a ``materialize`` whose folders are deleted at the end.
+
+    Results that outlive the block must be stored by other means inside it.
+    Shuffle files go as well: Spark removes them when the plans that made them
+    are garbage collected, which a quiet driver may not do for hours."""
+    made: list[str] = []
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        made.append(scratch_dir(spark, purpose))
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(made[-1])
+        return spark.read.parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            fs, jpath = _fs(spark, path)
+            fs.delete(jpath, True)
+        gc.collect()
+        spark._jvm.System.gc()
+
+
 def iso_utc(ts: Column) -> Column:
     """ISO 8601 UTC text ending in 'Z', with a fraction only when nonzero."""
     full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
