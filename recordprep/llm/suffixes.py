@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordprep.llm import rolling
-from recordprep.sources.store import materialize
+from recordprep.sources.store import materialize, workspace
 
 LENGTH = 100
 GRAM = 40
@@ -90,7 +90,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "start": start,
         "count": count,
         "at": at,
-        "anchor": grams[at],
+        "anchor": rolling.mix(grams[at]),  # the smallest hashes, spread out again
         "segment": rolling.mix(rolling.stretch_hash(sums, start, start + count + LENGTH - 1)),
     }
 
@@ -257,23 +257,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     "start": s["start"] - offsets[s["text"]] + at, "count": s["count"].astype(np.int32),
                 })
 
-    found = materialize(texts.mapInArrow(segments, "anchor long, segment long, doc_id long, start long, count int"), "segments")
-    firsts = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = materialize(firsts, "first-segments")
-    later = (
-        found.join(firsts.where("n > 1").select("segment", "anchor", "first"), ["anchor", "segment"])
-        .where(F.struct("doc_id", "start") != F.col("first"))
-        .select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("count") + LENGTH - 1).alias("high"))
-    )
-    differing = materialize(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-anchors")
-    unsettled = firsts.join(differing.select("anchor"), "anchor").select("first.*")
-    return later.unionByName(_settle(texts, unsettled, differing.where(F.col("n") > CROWDED)))
-
-
-def _settle(texts: DataFrame, unsettled: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Spans of the repeated strings among segments that share an anchor."""
-    wanted = bit_table(unsettled, lambda b: iter([_place(b.column(0).to_numpy(), b.column(1).to_numpy())]), least=1)
-    dense = bit_table(crowded.select("anchor"), lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), least=1)
+    with workspace(docs.sparkSession) as keep:
+        found = keep(texts.mapInArrow(segments, "anchor long, segment long, doc_id long, start long, count int"), "segments")
+        firsts = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+        firsts = keep(firsts, "first-segments")
+        later = materialize(
+            found.join(firsts.where("n > 1").select("segment", "anchor", "first"), ["anchor", "segment"])
+            .where(F.struct("doc_id", "start") != F.col("first"))
+            .select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("count") + LENGTH - 1).alias("high")),
+            "repeated-segments",
+        )
+        differing = keep(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-anchors")
+        unsettled = firsts.join(differing.select("anchor"), "anchor").select("first.*")
+        wanted = bit_table(unsettled, lambda b: iter([_place(b.column(0).to_numpy(), b.column(1).to_numpy())]), least=1)
+        crowded = differing.where(F.col("n") > CROWDED).select("anchor")
+        dense = bit_table(crowded, lambda b: iter([b.column(0).to_numpy().view(np.uint64)]), least=1)
+    with workspace(docs.sparkSession) as keep:
+        return later.unionByName(materialize(_settle(texts, wanted, dense, keep), "repeated-strings"))
+
+
+def _settle(texts: DataFrame, wanted: Broadcast, dense: Broadcast, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Spans of the repeated strings among segments that share an anchor: those
+    that begin at ``wanted`` places, in crowds where the anchor is ``dense``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,7 +338,7 @@ def _settle(texts: DataFrame, unsettled: DataFrame, crowded: DataFrame) -> DataF
         low = place[first] - offsets[row] + table["start"].to_numpy()[row]
         return _spans(table["doc_id"].to_numpy()[row], low, low + place[last] - place[first] + LENGTH)
 
-    fetched = materialize(texts.mapInArrow(fetch, "key long, doc_id long, start long, lead long, bytes binary"), "shared-segments")
+    fetched = keep(texts.mapInArrow(fetch, "key long, doc_id long, start long, lead long, bytes binary"), "shared-segments")
     by_anchor = fetched.where("bytes IS NOT NULL").repartition("key").sortWithinPartitions("key", "doc_id", "start")
     single = fetched.where("bytes IS NULL").select("key", "doc_id", "start")
     first = single.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -348,8 +353,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], as_text: bool = False) ->
     """Per row of ``docs``: its ``carry`` columns in the struct ``doc``, n_bytes,
     n_removed, n_spans (maximal removed runs) and ``kept``, the remaining
     bytes.  These may hold part of a character, which goes too ``as_text``."""
-    spans = materialize(repeated_spans(docs), "repeated-spans")
-    by_doc = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    by_doc = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long").alias("_id"), F.struct(*carry).alias("doc"), text.alias("text"))
     rows = rows.join(by_doc, "_id", "left").select("doc", "text", "spans")
