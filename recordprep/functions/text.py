@@ -17,16 +17,19 @@ from pyspark.sql.types import StringType
 
 # --- HTML ------------------------------------------------------------------
 
+# The inside of a tag.  A quote opens a value, which may hold '>', only after
+# an equals sign; elsewhere it is an ordinary character.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+"
 # Script and style elements with their content, comments, then any tag whose
-# name starts with a letter (quoted attribute values may hold '>').
+# name starts with a letter.
 _HTML_DROP = (
     r"(?is)<script\b.*?</script\s*>"
     r"|<style\b.*?</style\s*>"
     r"|<!--.*?-->"
-    r"|<[/!]?[a-z](?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
+    rf"|<[/!]?[a-z]{_ATTRIBUTES}>"
 )
 # Line breaks and block tags, which separate words: replaced by a space.
-_HTML_BREAK = r"(?i)</?(?:br|p|div|li|h[1-6]|tr)(?:\s(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)?/?>"
+_HTML_BREAK = rf"(?i)</?(?:br|p|div|li|h[1-6]|tr)(?:\s{_ATTRIBUTES})?/?>"
 # A character reference: named, decimal or hexadecimal.
 _CHAR_REF = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);?"
 
@@ -91,35 +94,35 @@ def _cp1252_table() -> tuple[str, str]:
 
 
 CP1252_HIGH, LATIN1_HIGH = _cp1252_table()
-_MAPPABLE = "\\x{00}-\\x{FF}" + "".join(f"\\x{{{ord(c):X}}}" for c in CP1252_HIGH)
-# A run of characters that each have a byte in Windows-1252 or ISO-8859-1,
-# or a run of characters that do not.
-_RUNS = f"[{_MAPPABLE}]+|[^{_MAPPABLE}]+"
-# A lead byte of a multi-byte UTF-8 sequence read as a character, followed by
-# a continuation byte read as a character: the mark of mis-decoded text.
+# A continuation byte of UTF-8 read as a character.
 _CONTINUATION = "\\x{80}-\\x{BF}" + "".join(
     f"\\x{{{ord(c):X}}}" for c, b in zip(CP1252_HIGH, LATIN1_HIGH) if 0x80 <= ord(b) <= 0xBF
 )
-_DAMAGE = f"[\\x{{C2}}-\\x{{F4}}][{_CONTINUATION}]"
+# A two-byte sequence that may stand for a Latin letter or sign, or a
+# three-byte one that may stand for punctuation, each byte read as a character.
+_DAMAGE = f"[\\x{{C2}}-\\x{{C5}}][{_CONTINUATION}]|\\x{{E2}}[{_CONTINUATION}]{{2}}"
+_PARTS = f"{_DAMAGE}|[^\\x{{C2}}-\\x{{C5}}\\x{{E2}}]+|."
+# What repair may produce: Latin letters and signs, dashes, quotation marks,
+# the euro and trademark signs.
+_EXPECTED = "^[\\x{A0}-\\x{17F}\\x{2010}-\\x{203A}\\x{20AC}\\x{2122}]$"
 
 
-def _repair_run(run: Column) -> Column:
-    as_bytes = F.encode(F.translate(run, CP1252_HIGH, LATIN1_HIGH), "ISO-8859-1")
+def _repair_part(part: Column) -> Column:
+    as_bytes = F.encode(F.translate(part, CP1252_HIGH, LATIN1_HIGH), "ISO-8859-1")
     decoded = F.try_validate_utf8(as_bytes.cast("string"))
-    mappable = run.rlike(f"^[{_MAPPABLE}]+$")
-    good = mappable & decoded.isNotNull() & decoded.rlike("[^\\x{00}-\\x{7F}]")
-    return F.when(good, decoded).otherwise(run)
+    return F.when(part.rlike(f"^(?:{_DAMAGE})$") & decoded.rlike(_EXPECTED), decoded).otherwise(part)
 
 
 def fix_encoding(text: Column) -> Column:
     """Repair UTF-8 text that was decoded as Windows-1252 or ISO-8859-1.
 
-    Each maximal run of characters that have a Windows-1252 (or ISO-8859-1)
-    byte is re-encoded; when those bytes are valid UTF-8 holding a non-ASCII
-    character the run becomes its decoding.  Correct text stays unchanged.
-    Values without the mark of damage skip the work."""
-    runs = F.regexp_extract_all(text, F.lit(_RUNS), 0)
-    repaired = F.array_join(F.transform(runs, _repair_run), "")
+    Every damaged character is repaired by itself, so correct accents beside
+    it do no harm.  Correct text can spell a valid sequence by chance (an
+    accented letter, a no-break space and a guillemet); it stays, because only
+    Latin letters and ordinary punctuation are accepted as repairs.  Values
+    without the mark of damage skip the work."""
+    parts = F.regexp_extract_all(text, F.lit(f"(?s){_PARTS}"), 0)
+    repaired = F.array_join(F.transform(parts, _repair_part), "")
     return F.when(text.rlike(_DAMAGE), repaired).otherwise(text)
 
 

@@ -23,12 +23,14 @@ WINDOWS_1252 = "windows-1252"
 LATIN1 = "ISO-8859-1"
 
 # One record with its line end (or the end of the text when the last record
-# is not terminated).  \G keeps matches contiguous, so an unclosed quote stops
-# the scan instead of starting a record inside quoted text.
+# is not terminated).  A quote has a meaning only where a field begins; inside
+# an unquoted field it is an ordinary character.  \G keeps matches contiguous,
+# so a quoted field that never closes ends the scan: the file was cut off in it.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_RECORD = rf'\G(?:[^"\r\n]++|{_QUOTED})*+(?:\r\n|\n|\r|\z)'
+_UNIT = rf'(?:{_QUOTED}[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+_RECORD = rf'\G{_UNIT}(?:,{_UNIT})*+(?:\r\n|\n|\r|\z)'
 # One field, read after a comma that is prepended to the record.
-_FIELD = rf'\G,({_QUOTED}|[^,"]*+)'
+_FIELD = rf'\G,({_QUOTED}[^,]*+|[^,]*+)'
 
 
 def _byte(content: Column, pos: Column) -> Column:
@@ -80,13 +82,13 @@ def decode_content(content: Column, encoding: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+    inner = F.regexp_replace(F.regexp_replace(field, r'(?s)^"([^"]*+(?:""[^"]*+)*+)"', "$1"), '""', '"')
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
 def split_fields(record: Column) -> Column:
     """CSV fields of one record: quotes removed, doubled quotes undone; an
-    unquoted empty field is null."""
+    empty field, quoted or not, is null."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.transform(raw, _unquote)
 
@@ -111,26 +113,28 @@ def file_records(files: DataFrame) -> DataFrame:
 
     Output: file_id, file_name, received_at, encoding, header (raw names),
     record_no (1-based, data records only), record (raw text), fields.  A
-    final record cut off before its line end is dropped; so is one with fewer
-    fields than the header.  The header of each file travels with its records,
+    final record cut off before its line end, or with fewer fields than the
+    header, is dropped; a short record elsewhere lacks its last fields, and
+    blank lines are no records.  The header of each file travels with its records,
     so no join back to the file is needed."""
     matches = F.regexp_extract_all(F.col("text"), F.lit(_RECORD), 0)
     with_header = files.select(
         "file_id", "file_name", "received_at", "encoding",
-        matches.alias("m"),
+        F.filter(matches, lambda m: m != "").alias("m"),
     ).withColumn("header", split_fields(_strip_line_end(F.element_at("m", 1))))
     exploded = with_header.select(
-        "file_id", "file_name", "received_at", "encoding", "header",
+        "file_id", "file_name", "received_at", "encoding", "header", (F.size("m") - 2).alias("last"),
         F.posexplode(F.slice("m", 2, F.greatest(F.size("m") - 1, F.lit(0)))).alias("pos", "line"),
     )
     terminated = F.col("line").rlike(r"(?:\r\n|\n|\r)\z")
     records = exploded.where(terminated).select(
-        "file_id", "file_name", "received_at", "encoding", "header",
+        "file_id", "file_name", "received_at", "encoding", "header", (F.col("pos") == F.col("last")).alias("last"),
         (F.col("pos") + 1).cast("int").alias("record_no"),
         _strip_line_end(F.col("line")).alias("record"),
     )
     records = records.withColumn("fields", split_fields(F.col("record")))
-    return records.where(F.size("fields") >= F.size("header"))
+    whole = (F.size("fields") >= F.size("header")) | ~F.col("last")
+    return records.where(whole & (F.col("record") != "")).drop("last")
 
 
 def header_columns(files: DataFrame) -> DataFrame:

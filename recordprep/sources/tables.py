@@ -13,38 +13,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rows dealt round-robin over ``partitions`` (default: the cores the
-    session can use at once) when the scan gives fewer splits than that.
+# Session setting: partitions over which row tables are dealt after the scan.
+SCAN_PARTITIONS = "spark.recordprep.scanPartitions"
 
-    A small input stored in one file and one row group is otherwise read by a
-    single task, and every row-wise step (fingerprints, HTML, encoding repair,
-    entity rules) runs on one core.  A large input already comes in many splits
-    and is returned unchanged, without a shuffle."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
 
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read table ``name`` from ``tables_dir``.  The path must exist, so a
-    missing source fails before any work starts.  ``spread_rows`` spreads a
-    scan with too few splits over the session's cores."""
+    missing source fails before any work starts.
+
+    ``partitions`` deals the rows out anew.  That is worth its shuffle where a
+    table lies in one file with one row group, which a single task would read
+    and process; tables of many files need none."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df
 
 
 class Tables:
-    """The register tables of one folder, read lazily by name; the row
-    tables are spread over the session's cores when stored in too few
-    splits."""
+    """The register tables of one folder, read lazily by name.  Row tables are
+    dealt over ``partitions``, by default those that the session setting
+    ``SCAN_PARTITIONS`` asks for, if any."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, partitions: int | None = None):
         self.spark = spark
         self.dir = tables_dir
+        self.partitions = partitions or int(spark.conf.get(SCAN_PARTITIONS, "0"))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name, spread_rows=name in ROW_TABLES)
+        return read_table(self.spark, self.dir, name, self.partitions if name in ROW_TABLES else None)

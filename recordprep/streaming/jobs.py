@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordprep import profile
-from recordprep.operators.common import broadcast_if_small, building_id
+from recordprep.operators.common import building_id
 from recordprep.operators.incremental import known_hashes, new_rows, with_record_hash
 from recordprep.session import scratch_dir
 from recordprep.sources import inbox as ib
 from recordprep.sources import store
-from recordprep.sources.tables import read_table
+from recordprep.sources.tables import read_table, table_path
 
 SOURCE = list(profile.SOURCE_COLUMNS)
 DEFAULT_RUN_INSTANT = datetime(2026, 7, 1)
@@ -29,15 +29,16 @@ DEFAULT_RUN_INSTANT = datetime(2026, 7, 1)
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  files_per_batch: int = 1, landing_dir: str | None = None) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` in ``tables_dir`` as
-    they appear, or of every Parquet file arriving in ``landing_dir`` when
+    """A stream of the Parquet files of table ``name`` in ``tables_dir`` (one
+    file, or a folder of part files) as they appear, or of every Parquet file arriving in ``landing_dir`` when
     given; ``files_per_batch`` files per micro-batch."""
-    glob = "*.parquet" if landing_dir else f"{name}.parquet"
+    folder = landing_dir or (table_path(tables_dir, name) if store.is_dir(spark, table_path(tables_dir, name)) else None)
+    glob = "*.parquet" if folder else f"{name}.parquet"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir or tables_dir)
+        .parquet(folder or tables_dir)
     )
 
 
@@ -92,7 +93,7 @@ def _landed_stream(spark: SparkSession, tables_dir: str, landing_dir: str | None
     schema = read_table(spark, tables_dir, "building_export_rows").schema
     files = read_table(spark, tables_dir, "export_files").select("file_id", "exported_at", "landed_at")
     rows = table_stream(spark, tables_dir, "building_export_rows", schema, landing_dir=landing_dir)
-    return rows.join(broadcast_if_small(files), "file_id", "left")
+    return rows.join(files, "file_id", "left")
 
 
 def append_writer(table: store.StageTable):

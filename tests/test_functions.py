@@ -185,3 +185,14 @@ def test_model_entities_from_supplied_model(spark):
     assert first.dates == ["1846"]
     for v in values[1:]:
         assert (got[v].persons, got[v].orgs, got[v].dates, got[v].locations) == ([], [], [], [])
+
+
+def test_damaged_letters_are_repaired_beside_correct_ones(spark):
+    # Deliberately mis-decoded text, and correct text that looks like it.
+    got = one(spark, text.fix_encoding, ["RestaurÃ© à Montréal", "carré\u00a0»", "lâ€™Ã©glise déjà", "Ã\u00a0 côté"])
+    assert got == ["Restauré à Montréal", "carré\u00a0»", "l’église déjà", "à côté"]
+
+
+def test_an_apostrophe_in_a_tag_opens_no_value(spark):
+    got = one(spark, text.strip_html, ["<i title=l'eau>un</i> mot d'ici <b>fin</b>", "<a title='a > b'>x</a>", "<br class=l'x>y"])
+    assert got == ["un mot d'ici fin", "x", "y"]

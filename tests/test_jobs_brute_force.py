@@ -104,23 +104,25 @@ def _to_bytes(s):
 
 
 def py_fix(v):
+    """Left to right, the longest stretch whose bytes spell one French letter
+    or mark becomes that character."""
     if v is None:
         return None
     out, i = [], 0
     while i < len(v):
-        j = i
-        m = _mappable(v[i])
-        while j < len(v) and _mappable(v[j]) == m:
-            j += 1
-        run = v[i:j]
-        if m:
+        for size in (3, 2):
+            part = v[i : i + size]
             try:
-                dec = _to_bytes(run).decode("utf-8")
-                run = dec if any(ord(c) > 127 for c in dec) else run
-            except UnicodeDecodeError:
-                pass
-        out.append(run)
-        i = j
+                ch = _to_bytes(part).decode("utf-8")
+            except (UnicodeDecodeError, UnicodeEncodeError):
+                continue
+            if len(part) == size and len(ch) == 1 and (ch in "–—‘’‚“”„†‡•…‰‹›€™" or 0xA0 <= ord(ch) < 0x180):
+                out.append(ch)
+                i += size
+                break
+        else:
+            out.append(v[i])
+            i += 1
     return "".join(out)
 
 
@@ -193,10 +195,11 @@ def test_inbox_parsing_matches_csv_module(spark, folder):
         rows = py_records(py_decode(f["content"], enc[f["file_id"]]))
         header = rows[0] if rows else []
         for i, rec in enumerate(rows[1:], start=1):
-            if len(rec) < len(header):
+            if not rec or (len(rec) < len(header) and i == len(rows) - 1):
                 continue
-            expected.append((f["file_id"], i, tuple(sorted((h, v if v != "" else None) for h, v in zip(header, rec)))))
-    got = [(r.file_id, r.record_no, tuple(sorted((k, v if v != "" else None) for k, v in r["values"].items())))
+            rec += [""] * (len(header) - len(rec))
+            expected.append((f["file_id"], i, tuple(sorted((h, v or None) for h, v in zip(header, rec)))))
+    got = [(r.file_id, r.record_no, tuple(sorted(r["values"].items())))
            for r in jobs.csv_scan_raw(spark, tables).collect()]
     assert collections.Counter(got) == collections.Counter(expected)
 

@@ -127,3 +127,24 @@ def test_jsonl_round_trip(spark, sf001):
     got = jobs.jsonl_sink(spark, sf001, root=fresh_root() + "/j")
     src = jobs._t(spark, sf001).curated_buildings
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, src.collect()))
+
+
+def test_lines_follow_when_a_run_stopped_before_writing_them(spark, sf0001, monkeypatch):
+    t, root = jobs._t(spark, sf0001), fresh_root()
+
+    def run(instant):
+        staged = load.StagedLoad(spark, root, t.export_files, t.district_names, t.ingested_records, instant)
+        return staged.run(t.building_export_rows)
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "write_jsonl", stopped)
+        with pytest.raises(InterruptedError):
+            run(R)
+    records = run(R).count()
+    assert records > 0
+    assert spark.read.text(f"{root}/jsonl/*").count() == records
+    assert run(datetime(2026, 7, 2, tzinfo=timezone.utc)).count() == 0
+    assert spark.read.text(f"{root}/jsonl/*").count() == records

@@ -1,35 +1,50 @@
-"""Table reading and stored intermediates."""
+"""Reading table folders, received CSV files and stage tables."""
 
 from __future__ import annotations
 
-from recordprep.sources.store import materialize
-from recordprep.sources.tables import Tables, spread
+import tempfile
 
+from pyspark.sql import functions as F
 
-def test_spread_small_scan_over_all_cores(spark, sf001):
-    rows = spark.read.parquet(f"{sf001}/building_export_rows.parquet")
-    target = spark.sparkContext.defaultParallelism
-    spread_rows = spread(rows)
-    assert spread_rows.rdd.getNumPartitions() == target
-    assert sorted(map(tuple, spread_rows.select("file_id", "line_no").collect())) == sorted(
-        map(tuple, rows.select("file_id", "line_no").collect()))
+from recordprep.sources import inbox
+from recordprep.sources.store import StageTable, exists, workspace
+from recordprep.sources.tables import Tables
 
 
-def test_spread_leaves_many_splits_alone(spark):
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
+def test_row_tables_are_dealt_out_only_on_request(spark, sf001):
+    plain, dealt = Tables(spark, sf001, partitions=0), Tables(spark, sf001, partitions=5)
+    assert dealt.building_export_rows.rdd.getNumPartitions() == 5
+    assert dealt.building_export_rows.count() == plain.building_export_rows.count()
+    assert dealt.district_names.rdd.getNumPartitions() == 1
 
 
-def test_tables_spread_only_row_tables(spark, sf001):
-    t = Tables(spark, sf001)
-    target = spark.sparkContext.defaultParallelism
-    assert t.building_export_rows.rdd.getNumPartitions() == target
-    assert t.district_names.rdd.getNumPartitions() < target
+def test_csv_records_are_all_kept(spark):
+    # Deliberately damaged CSV, made up for this test.
+    text = (
+        "a,b,c\n1,2,3\nshort,x\n\n5,he said \"hi\" ok,6\n7,5\" pipe,8\n9,\"\",\n"
+        "\"q,\"\"r\"\"\nnext\",\"s\"t,u\nlast,short\n"
+    )
+    files = spark.createDataFrame([(1, "f.csv", None, bytearray(text.encode()))], "file_id long, file_name string, received_at timestamp, content binary")
+    rows = inbox.raw_values(inbox.file_records(inbox.decoded_files(files))).orderBy("record_no").collect()
+    assert [tuple(r["values"][c] for c in "abc") for r in rows] == [
+        ("1", "2", "3"), ("short", "x", None), ("5", 'he said "hi" ok', "6"), ("7", '5" pipe', "8"), ("9", None, None), ('q,"r"\nnext', "st", "u"),
+    ]
 
 
-def test_materialize_keeps_rows_and_cuts_lineage(spark):
-    df = spark.range(0, 500).selectExpr("id", "sha2(cast(id as string), 256) AS h")
-    stored = materialize(df, "test-stored")
-    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, df.collect()))
-    plan = stored._jdf.queryExecution().optimizedPlan().toString()
-    assert "sha2" not in plan
+def test_stage_table_beyond_five_digits(spark):
+    table = StageTable(spark, tempfile.mkdtemp(prefix="recordprep-test-"))
+    one = spark.range(1)
+    one.write.parquet(f"{table.path}/99999-append")
+    table.write(one)
+    table.write(one)
+    assert table.read().count() == 3
+    table.write(one, "replace")
+    assert table.read().count() == 1
+
+
+def test_workspace_deletes_what_it_stored(spark):
+    with workspace(spark) as keep:
+        kept = keep(spark.range(3), "numbers")
+        path = kept.inputFiles()[0].rpartition("/")[0]
+        assert kept.agg(F.sum("id")).first()[0] == 3 and exists(spark, path)
+    assert not exists(spark, path)
