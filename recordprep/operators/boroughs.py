@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from recordprep import profile
 from recordprep.functions.normalize import borough_key
-from recordprep.operators.common import broadcast_if_small
 
 
 def vocabulary_from_names(spark: SparkSession, names=profile.MONTREAL_BOROUGHS) -> DataFrame:
@@ -22,7 +21,7 @@ def flag_known(df: DataFrame, vocabulary: DataFrame, col: str = "arrondissement"
     accents, outer spaces, apostrophe and dash type all matter); null gives
     false."""
     names = vocabulary.select(F.col("official_name").alias("_name")).distinct().withColumn("_hit", F.lit(True))
-    joined = df.join(broadcast_if_small(names), F.col(col) == F.col("_name"), "left")
+    joined = df.join(names, F.col(col) == F.col("_name"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_name", "_hit")
 
 
@@ -40,7 +39,7 @@ def match_boroughs(df: DataFrame, vocabulary: DataFrame, col: str = "arrondissem
         .select("_key", F.col("_m.district_id").alias("district_id"), F.col("_m.official_name").alias("official_name"))
     )
     keyed = df.withColumn("_key", borough_key(F.col(col)))
-    return keyed.join(broadcast_if_small(vocab), "_key", "left").drop("_key")
+    return keyed.join(vocab, "_key", "left").drop("_key")
 
 
 def split_by_borough(df: DataFrame, vocabulary: DataFrame, col: str = "arrondissement") -> DataFrame:

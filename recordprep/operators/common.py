@@ -8,17 +8,6 @@ from pyspark.sql import functions as F
 from recordprep import profile
 from recordprep.functions.normalize import unicode_trim
 
-# Largest side, in rows, that a join may broadcast: the file and borough
-# tables have rows of about 100 bytes, so this keeps a broadcast near 10 MB.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's size; larger sides are
-    left to a shuffle join (and to adaptive execution)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def building_id(raw: Column, placeholder: str = profile.PLACEHOLDER_ID) -> Column:
     """Trimmed building id; null for null, '' and the placeholder."""
@@ -39,4 +28,4 @@ def latest_by(df: DataFrame, key: str, order: list[str], payload: list[str], out
 def with_file_times(rows: DataFrame, files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Attach ``exported_at`` (and ``extra`` file columns) to each row."""
     side = files.select("file_id", "exported_at", *extra)
-    return rows.join(broadcast_if_small(side), "file_id", "left")
+    return rows.join(side, "file_id", "left")

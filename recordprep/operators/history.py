@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordprep.operators.common import broadcast_if_small, building_id, latest_by
+from recordprep.operators.common import building_id, latest_by
 from recordprep.operators.incremental import with_record_hash
 
 
@@ -20,7 +20,7 @@ def identified(rows: DataFrame, with_hash: bool = True) -> DataFrame:
 
 
 def _with_files(rows: DataFrame, files: DataFrame, *cols: str) -> DataFrame:
-    return rows.join(broadcast_if_small(files.select("file_id", *cols)), "file_id", "left")
+    return rows.join(files.select("file_id", *cols), "file_id", "left")
 
 
 def latest_snapshot(rows: DataFrame, files: DataFrame, payload: tuple[str, ...] = (),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from recordprep import profile
 from recordprep.functions.hashing import row_hash
-from recordprep.operators.common import broadcast_if_small
 
 
 def with_record_hash(df: DataFrame, columns=profile.SOURCE_COLUMNS, nan_as_text: bool = False) -> DataFrame:
@@ -46,7 +45,7 @@ def stamp_lineage(df: DataFrame, files: DataFrame, run_instant: datetime, versio
     (the file name of the row's file, null when unknown) and
     ``pipeline_version``."""
     names = files.select("file_id", F.col("file_name").alias("source_file"))
-    stamped = df.join(broadcast_if_small(names), "file_id", "left")
+    stamped = df.join(names, "file_id", "left")
     return stamped.withColumns({
         "ingested_at": F.lit(run_instant).cast("timestamp"),
         "pipeline_version": F.lit(version),

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from recordprep import profile
 from recordprep.functions.geo import with_wgs84
 from recordprep.functions.normalize import in_box, parse_decimal
-from recordprep.operators.common import broadcast_if_small
 
 
 def with_coord_system(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the file's declared ``coord_system`` to each row."""
     side = files.select("file_id", "coord_system")
-    return rows.join(broadcast_if_small(side), "file_id", "left")
+    return rows.join(side, "file_id", "left")
 
 
 def raw_position(df: DataFrame, lambert_only_as: str = "convert") -> DataFrame:
