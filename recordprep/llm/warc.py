@@ -34,14 +34,18 @@ RECORD = (
 
 def base32_sha1(data: Column) -> Column:
     """SHA-1 in upper-case base 32: 20 bits, four characters, at a time."""
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.transform(
-        F.array(*map(F.lit, (15, 10, 5, 0))),
-        lambda s: F.substr(
-            F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-            F.expr("1").cast("int") + F.call_function("shiftright", F.conv(F.substr(F.sha1(data), i * 5 + 1, F.lit(5)), 16, 10).cast("int"), s).bitwiseAND(31),
-            F.lit(1),
-        ),
-    ))), "")
+
+    def four(digest: Column, i: Column) -> Column:
+        bits = F.conv(F.substr(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+        return F.transform(F.array(*map(F.lit, (15, 10, 5, 0))), lambda s: F.substr(
+            F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), F.call_function("shiftright", bits, s).bitwiseAND(31) + 1, F.lit(1)
+        ))
+
+    # The digest is a lambda's argument, so it is computed once.
+    spelled = F.transform(F.array(F.sha1(data)), lambda digest: F.array_join(
+        F.flatten(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: four(digest, i))), ""
+    ))
+    return F.element_at(spelled, 1)
 
 
 def from_pages(pages: DataFrame) -> DataFrame:
