@@ -10,14 +10,15 @@ strings long.
 
 1. Segments whose anchor occurs only once hold nothing repeated.  A bit table
    of fixed size tells most of them apart; where it errs, rows are kept.
-2. Of equal segments only the first keeps its bytes.
+2. Of equal segments only the first keeps its bytes.  A cryptographic digest
+   of their bytes tells which are equal, so no colliding hash removes text.
 3. First segments that share an anchor but differ somewhere are sorted: a
    mergesort of the suffixes at their anchors, where binary search over prefix
    hashes finds the common extension of two suffixes.  Neighbours in that order
    show which strings are equal, and the bytes are compared before any go.
 4. An anchor in very many different surroundings (the edge of a passage that
-   countless documents share) has its strings compared by hash over the whole
-   cluster instead, so that no task receives them all.
+   countless documents share) has its strings compared by hash and digest over
+   the whole cluster instead, so that no task receives them all.
 
 Defined results: null counts as an empty text; a row without a doc_id has no
 place in the order, so it neither loses bytes nor makes others lose any; rows
@@ -28,6 +29,7 @@ result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +66,14 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]
 
 def _segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The segments of a slice: text number, start, number of strings, anchor
-    position (all in bytes of the slice) and the hashes of anchor and bytes."""
+    position (all in bytes of the slice) and the hash of the anchor."""
     inside = np.zeros(len(data) + 1, np.int32)
     long_enough = np.flatnonzero(np.diff(offsets) >= LENGTH)
     np.add.at(inside, offsets[long_enough], 1)
     np.add.at(inside, offsets[long_enough + 1] - LENGTH + 1, -1)
     string = np.flatnonzero(np.cumsum(inside))
     if not len(string):
-        return {k: string for k in ("text", "start", "count", "at", "anchor", "segment")}
+        return {k: string for k in ("text", "start", "count", "at", "anchor")}
     sums = rolling.prefix_hashes(data)
     grams = rolling.mix((sums[GRAM:] - sums[:-GRAM]) * rolling.powers(len(sums))[1][: len(sums) - GRAM])
     low = np.uint64((1 << _PLACE_BITS) - 1)
@@ -91,10 +93,15 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "count": count,
         "at": at,
         "anchor": rolling.mix(grams[at]),  # the smallest hashes, spread out again
-        "segment": rolling.mix(rolling.stretch_hash(sums, start, start + count + LENGTH - 1)),
     }
 
 
+def _digests(data: np.ndarray, start: np.ndarray, end: np.ndarray, size: int) -> list[bytes]:
+    """Digests of stretches of bytes."""
+    view = memoryview(np.ascontiguousarray(data))
+    return [blake2b(view[a:b], digest_size=size).digest() for a, b in zip(start.tolist(), end.tolist())]
+
+
 def _place(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Hash of a position in the corpus."""
     return rolling.mix(rolling.mix(doc_id.astype(np.uint64)) + start.astype(np.uint64))
@@ -252,13 +259,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for row, data, offsets, at in _slices(batch.column(1)):
                 s = _segments(data, offsets)
                 s = {k: v[_in_table(shared.value, s["anchor"])] for k, v in s.items()} if len(s["start"]) else s
+                digests = _digests(data, s["start"], s["start"] + s["count"] + LENGTH - 1, 16)
                 yield pa.record_batch({
-                    "anchor": s["anchor"].view(np.int64), "segment": s["segment"].view(np.int64), "doc_id": ids[row + s["text"]],
+                    "anchor": s["anchor"].view(np.int64), "segment": pa.array(digests, pa.binary()), "doc_id": ids[row + s["text"]],
                     "start": s["start"] - offsets[s["text"]] + at, "count": s["count"].astype(np.int32),
                 })
 
     with workspace(docs.sparkSession) as keep:
-        found = keep(texts.mapInArrow(segments, "anchor long, segment long, doc_id long, start long, count int"), "segments")
+        found = keep(texts.mapInArrow(segments, "anchor long, segment binary, doc_id long, start long, count int"), "segments")
         firsts = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
         firsts = keep(firsts, "first-segments")
         later = materialize(
@@ -278,7 +286,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _settle(texts: DataFrame, wanted: Broadcast, dense: Broadcast, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Spans of the repeated strings among segments that share an anchor: those
-    that begin at ``wanted`` places, in crowds where the anchor is ``dense``."""
+    that begin at ``wanted`` places, in crowds where the anchor is ``dense``.
+
+    Strings of a crowd are rows of their own: ``key`` is their hash, ``lead`` a
+    digest and ``bytes`` null."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,7 +314,7 @@ def _settle(texts: DataFrame, wanted: Broadcast, dense: Broadcast, keep: Callabl
                     key = rolling.mix(rolling.stretch_hash(rolling.prefix_hashes(data), place, place + LENGTH))
                     yield pa.record_batch({
                         "key": key.view(np.int64), "doc_id": np.repeat(doc[own], count), "start": np.repeat(begin[own], count) + step,
-                        "lead": np.zeros(len(key), np.int64), "bytes": pa.nulls(len(key), pa.binary()),
+                        "lead": np.frombuffer(b"".join(_digests(data, place, place + LENGTH, 8)), np.int64), "bytes": pa.nulls(len(key), pa.binary()),
                     })
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,9 +351,9 @@ def _settle(texts: DataFrame, wanted: Broadcast, dense: Broadcast, keep: Callabl
 
     fetched = keep(texts.mapInArrow(fetch, "key long, doc_id long, start long, lead long, bytes binary"), "shared-segments")
     by_anchor = fetched.where("bytes IS NOT NULL").repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    single = fetched.where("bytes IS NULL").select("key", "doc_id", "start")
-    first = single.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = single.join(first, "key").where(F.struct("doc_id", "start") != F.col("first"))
+    single = fetched.where("bytes IS NULL").select("key", "lead", "doc_id", "start")
+    first = single.groupBy("key", "lead").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = single.join(first, ["key", "lead"]).where(F.struct("doc_id", "start") != F.col("first"))
     spans = "doc_id long, low long, high long"
     return by_anchor.mapInArrow(compare, spans).unionByName(
         later.select("doc_id", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
