@@ -39,7 +39,12 @@ def json_values(values: list[Column]) -> Column:
 
     All values go through one JSON writer call per row; the array text is
     then cut into its items."""
-    text = _lowercase_hex_escapes(F.to_json(F.array(*[v.cast("string") for v in values])))
+    return json_items(F.array(*[v.cast("string") for v in values]))
+
+
+def json_items(values: Column) -> Column:
+    """``json_values`` of an array of strings."""
+    text = _lowercase_hex_escapes(F.to_json(values))
     body = F.substring(text, 2, F.length(text) - 2)
     return F.regexp_extract_all(body, F.lit(_ARRAY_ITEM), 1)
 
@@ -67,3 +72,13 @@ def row_hash(columns: Iterable[str], nan_as_text: bool = False) -> Column:
     """SHA-256 fingerprint (64 lowercase hex digits) of the named columns,
     independent of their order in the table."""
     return F.sha2(row_json(columns, nan_as_text), 256)
+
+
+def map_hash(values: Column) -> Column:
+    """``row_hash`` of a map from column name to value, for rows whose columns
+    differ; null is written as the string ``"nan"``."""
+    entries = F.array_sort(F.map_entries(values))
+    names = json_items(F.transform(entries, lambda e: e["key"]))
+    texts = json_items(F.transform(entries, lambda e: F.coalesce(e["value"], F.lit("nan"))))
+    pairs = F.zip_with(names, texts, lambda name, text: F.concat(name, F.lit(": "), text))
+    return F.sha2(F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}")), 256)

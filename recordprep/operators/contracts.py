@@ -62,6 +62,14 @@ def gate(df: DataFrame, rules: list[Rule], contract: str) -> None:
         raise ContractViolation(f"{contract}: {bad}")
 
 
+def stop_at_first_failure(df: DataFrame, rules: list[Rule], contract: str) -> None:
+    """Strict mode: raise ``ContractViolation`` for the first row found that
+    fails a rule, without reading on."""
+    failures = failure_list(rules).cast("array<string>")
+    for row in df.select(failures.alias("failures")).where(F.size("failures") > 0).take(1):
+        raise ContractViolation(f"{contract}: a row lacks {row.failures}")
+
+
 # --- the stage contracts ---------------------------------------------------
 
 def raw_rules() -> list[Rule]:

@@ -3,9 +3,11 @@ validity-interval history and late-arriving files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordprep import profile
+from recordprep.functions.text import collapse_whitespace
 from recordprep.operators.common import building_id, latest_by
 from recordprep.operators.incremental import with_record_hash
 
@@ -90,6 +92,29 @@ def version_history(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def field_changes(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per source field that a version of a building changed against
+    the version before, with the raw old and new value.
+
+    ``cosmetic`` changes differ in white space only, or in null against ''.
+    Rows of unknown files have no place in the order and are left out."""
+    columns = list(profile.SOURCE_COLUMNS)
+    df = identified(rows).join(files.select("file_id", "exported_at"), "file_id")
+    w = Window.partitionBy("building_id").orderBy("exported_at", "file_id", "line_no")
+    df = df.withColumn("before", F.lag(F.struct("record_hash", *columns)).over(w))
+    df = df.where(F.col("before.record_hash") != F.col("record_hash"))
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("old_value"), F.col(c).alias("new_value")) for c in columns
+    ])
+    changes = F.filter(changes, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    changed = df.select("file_id", "line_no", "building_id", F.col("exported_at").alias("changed_at"), F.inline(changes))
+
+    def spaced(c: str) -> Column:
+        return collapse_whitespace(F.coalesce(F.col(c), F.lit("")))
+
+    return changed.withColumn("cosmetic", spaced("old_value") == spaced("new_value"))
+
+
 def late_files(files: DataFrame) -> DataFrame:
     """file_id and ``is_late``: some other file has a greater exported_at but
     an earlier landed_at.

@@ -18,6 +18,7 @@ from recordprep import profile
 from recordprep.functions import text as tx
 from recordprep.functions.entities import extract_entities as entity_struct
 from recordprep.functions.geo import with_wgs84
+from recordprep.functions.hashing import map_hash
 from recordprep.functions.normalize import (
     borough_key,
     cast_year,
@@ -228,6 +229,27 @@ def ingest_inbox_files(spark: SparkSession, tables_dir: str, run_instant: dateti
     return written.select(*INBOX_RAW)
 
 
+def csv_folder_load(spark: SparkSession, folder: str, null_values: tuple[str, ...] = ib.NULL_VALUES,
+                    required: tuple[str, ...] = (), strict: bool = False, root: str | None = None) -> DataFrame:
+    """Load a folder of CSV files with any headers and encodings.
+
+    Every record gets the fingerprint that a history written from pandas
+    frames has for it.  Records that lack a value in one of the ``required``
+    columns go to the table ``rejected`` with the columns they lack, the others
+    to ``loaded``; with ``strict`` the first such record raises instead and
+    nothing is written.  Returns all records."""
+    records = ib.named_values(ib.file_records(ib.decoded_files(ib.folder_files(spark, folder))), null_values)
+    rules = [contracts.Rule(c, "not_null", F.try_element_at("values", F.lit(c)).isNull()) for c in required]
+    if strict:
+        contracts.stop_at_first_failure(records, rules, "csv folder")
+    rows = records.select(F.col("file_name").alias("source_file"), "record_no", "values", map_hash(F.col("values")).alias("record_hash"))
+    rows = materialize(rows.withColumn("missing", contracts.failure_list(rules).cast("array<string>")), "csv-records")
+    root = root or scratch_dir(spark, "csv-folder")
+    store.StageTable(spark, f"{root}/rejected").write(rows.where(F.size("missing") > 0))
+    store.StageTable(spark, f"{root}/loaded").write(rows.where(F.size("missing") == 0).drop("missing"))
+    return rows.drop("missing")
+
+
 # --- sinks -------------------------------------------------------------------
 
 def parquet_stage_sink(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -366,11 +388,21 @@ def stage_clean(spark: SparkSession, tables_dir: str, root: str | None = None) -
     return written.select(*CLEAN_COLUMNS)
 
 
-def contract_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per cleaned row: the required fields that are null, and validity."""
+def contract_clean(spark: SparkSession, tables_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
+    """Per cleaned row: the required fields that are null, and validity.
+
+    Valid and rejected rows are stored apart; with ``strict`` the first row
+    that fails raises instead and nothing is written."""
     cleaned = stages.clean(_t(spark, tables_dir).building_export_rows)
+    if strict:
+        contracts.stop_at_first_failure(cleaned, contracts.clean_rules(), "clean")
     failures = contracts.failure_list(contracts.clean_rules())
-    return cleaned.select(*KEYS, failures.alias("failures")).withColumn("valid", F.size("failures") == 0)
+    checked = materialize(cleaned.select(*KEYS, "record_hash", failures.alias("failures")), "clean-contract")
+    checked = checked.withColumn("valid", F.size("failures") == 0)
+    root = root or scratch_dir(spark, "clean-contract")
+    store.StageTable(spark, f"{root}/valid").write(checked.where("valid"))
+    store.StageTable(spark, f"{root}/rejected").write(checked.where("NOT valid"))
+    return checked.select(*KEYS, "failures", "valid")
 
 
 def _clean_kept(t: Tables) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Received CSV files held as whole-file bytes (one row per file).
+"""Received CSV files as whole-file bytes (one row per file), from a table or
+from a folder.
 
 Encoding detection, decoding and CSV parsing are native expressions: a file's
 bytes are decoded in the task that holds the row, split into records with a
@@ -10,7 +11,7 @@ quotes, CRLF, LF or CR line ends.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordprep import profile
@@ -97,6 +98,24 @@ def _strip_line_end(match: Column) -> Column:
     return F.regexp_replace(match, r"(?:\r\n|\n|\r)\z", "")
 
 
+# Cells that pandas reads as missing, and so did the histories it wrote.
+NULL_VALUES = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def folder_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder (or of a path pattern) like rows of a table of
+    received files, with the path as file_id.  A missing path fails here,
+    before anything is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.col("path").alias("file_id"), F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("received_at"), "content",
+    )
+
+
 def decoded_files(inbox: DataFrame) -> DataFrame:
     """file_id, file_name, received_at, encoding and decoded text per file."""
     enc = detect_encoding(F.col("content"))
@@ -159,6 +178,16 @@ def _first_wins(names: Column, values: Column) -> Column:
     return F.map_from_entries(F.transform(kept, lambda p: F.struct(p["k"], p["v"])))
 
 
+def named_values(records: DataFrame, null_values: tuple[str, ...] = ()) -> DataFrame:
+    """file_name, record_no and a map of all the file's columns by normalized
+    name.  Cells that equal one of ``null_values`` are null."""
+    names = F.transform("header", lambda h: F.lower(unicode_trim(h)))
+    fields = F.slice("fields", 1, F.size("header"))
+    if null_values:
+        fields = F.transform(fields, lambda v: F.when(~v.isin(*null_values), v))
+    return records.select("file_name", "record_no", _first_wins(names, fields).alias("values"))
+
+
 def raw_values(records: DataFrame) -> DataFrame:
     """file_id, record_no and a map keyed by the header text exactly as written."""
     fields = F.slice("fields", 1, F.size("header"))
