@@ -20,7 +20,7 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     return m.join(roots, "group").where(F.col("node") != F.col("root")).select("node", "root").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the smallest node of its
     component: columns node, component.
 
@@ -28,26 +28,26 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     neighbours, then jumps each label to its own label (pointer jumping), so
     long chains shrink geometrically.  Each round's labels are stored under
     the checkpoint folder, which cuts the lineage and computes the round once;
-    the loop ends when no label changes."""
+    the loop ends when no label changes.  A node's label before the round
+    travels along, which shows whether it changed."""
     both = materialize(edges.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
         edges.select(F.col("root").alias("a"), F.col("node").alias("b"))
     ).distinct(), "component-edges")
     labels = materialize(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")),
                          "component-labels")
-    for _ in range(max_rounds):
+    while True:
         via_edges = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        best = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.withColumn("old", F.col("label"))
+        best = own.unionByName(via_edges, allowMissingColumns=True).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")
+        )
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = materialize(best.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         ), "component-labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        labels = jumped.drop("old")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def group_link_rank(nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 10_000) -> DataFrame:
@@ -61,8 +61,13 @@ def group_link_rank(nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     common rank and all unlinked (dangling) nodes another.  The iteration
     therefore runs on those two values, and only the two node counts reach the
     driver; the ranks are then assigned in one projection."""
-    sizes = nodes.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("_m"))
-    flagged = nodes.join(sizes, "group", "left").withColumn("_linked", F.coalesce(F.col("_m") >= 2, F.lit(False)))
+    nodes = materialize(nodes, "link-nodes")
+    grouped = nodes.where(F.col("group").isNotNull())
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("_m"))
+    # Nodes without a group stay out of the join, where they would all meet.
+    flagged = grouped.join(sizes, "group").select("node", (F.col("_m") >= 2).alias("_linked")).unionByName(
+        nodes.where(F.col("group").isNull()).select("node", F.lit(False).alias("_linked"))
+    )
     counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if("_linked").alias("linked")).first()
     n, linked = counts["n"], counts["linked"]
     if not n:

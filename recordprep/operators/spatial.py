@@ -80,11 +80,12 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
     position then drops itself and keeps the first k.
 
     Cells are sized so that a crowded cell holds about k positions.  Each
-    round searches the rings of cells up to ``reach`` around every unresolved
-    position; a position is resolved once its (k+1)-th distance is within the
-    radius those rings are sure to cover, or when the rings cover every cell.
-    Unresolved positions double their reach in the next round.  Every round's
-    results are stored, which cuts the lineage of the loop."""
+    round searches the cell of every unresolved position and the eight around
+    it; a position is resolved once its (k+1)-th distance is within the radius
+    that these are sure to cover, or when they cover all positions.  The next
+    round doubles the cells, so a lone position never costs more than nine
+    lookups a round.  Every round's results are stored, which cuts the lineage
+    of the loop."""
     spark = points.sparkSession
     pts = points.select("building_id", "latitude", "longitude")
     want = k + 1
@@ -96,44 +97,42 @@ def nearest_neighbours(points: DataFrame, k: int = 5, lat_limit: float = max(abs
     if not n:
         return spark.createDataFrame([], "building_id string, rank int, neighbour_id string, distance_m double")
     area = area_deg2 or max((stats["b"] - stats["a"]) * (stats["d"] - stats["c"]), 1e-12)
-    dlat = max(math.sqrt(area * k / n), 1e-6)
+    extent = max(stats["b"] - stats["a"], stats["d"] - stats["c"])
+    # Positions on one line have hardly any area; their spacing sets the size.
+    dlat = max(math.sqrt(area * k / n), extent * k / n, 1e-6)
     # Positions cluster (a dense centre, sparse edges): shrink the cells until
     # a crowded cell (99th percentile of occupied cells) holds about k
-    # positions.  Sparse areas then widen their rings in later rounds, which
-    # only their own unresolved positions pay for.
+    # positions.  Only the unresolved positions of sparse areas take part in
+    # later rounds.
     crowded = (_cells(places, dlat, dlat / math.cos(math.radians(lat_limit)))
                .groupBy("_cy", "_cx").count()
                .agg(F.percentile_approx("count", 0.99).alias("c")).first()["c"]) or k
     dlat = max(dlat / math.sqrt(max(crowded / k, 1.0)), 1e-6)
     dlon = dlat / math.cos(math.radians(lat_limit))
-    span = max(int((stats["b"] - stats["a"]) / dlat), int((stats["d"] - stats["c"]) / dlon)) + 2
-    # Smallest ground extent of one cell, in metres.
-    cell_m = min(dlat * _M_PER_DEG, dlon * _M_PER_DEG * math.cos(math.radians(lat_limit))) / 1.01
-
-    grid = _cells(cand, dlat, dlon)
-    targets = _cells(places, dlat, dlon).select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_cy", "_cx")
     key = ["_lat", "_lon"]
+    targets = places
     results = []
-    reach = 1
     while True:
-        probe = _neighbour_cells(targets, reach)
-        found = probe.join(grid, ["_cy", "_cx"]).select(
+        # Smallest ground extent of one cell, in metres.
+        cell_m = min(dlat * _M_PER_DEG, dlon * _M_PER_DEG * math.cos(math.radians(lat_limit))) / 1.01
+        final = stats["b"] - stats["a"] <= dlat and stats["d"] - stats["c"] <= dlon
+        probe = _neighbour_cells(_cells(targets, dlat, dlon), 1).withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
+        found = probe.join(_cells(cand, dlat, dlon), ["_cy", "_cx"]).select(
             *key, F.col("building_id").alias("neighbour_id"),
             haversine_m(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")).alias("distance_m"))
         w = Window.partitionBy(*key).orderBy("distance_m", "neighbour_id")
         top = materialize(found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= want), "knn-top")
-        final = reach >= span
         kth = top.groupBy(*key).agg(F.max("distance_m").alias("_kth"), F.count(F.lit(1)).alias("_m"))
-        ok = F.lit(True) if final else ((F.col("_m") >= want) & (F.col("_kth") <= reach * cell_m))
-        status = materialize(targets.select(*key).join(kth, key, "left").withColumn("_ok", F.coalesce(ok, F.lit(final))),
-                             "knn-status")
-        results.append(materialize(top.join(status.where("_ok").select(*key), key, "left_semi"), "knn-found"))
+        done = kth if final else kth.where((F.col("_m") >= want) & (F.col("_kth") <= cell_m))
+        done = materialize(done.select(*key), "knn-resolved")
+        results.append(materialize(top.join(done, key, "left_semi"), "knn-found"))
         if final:
             break
-        targets = materialize(targets.join(status.where(~F.col("_ok")).select(*key), key, "left_semi"), "knn-targets")
+        resolved = done.withColumnsRenamed({"_lat": "latitude", "_lon": "longitude"})
+        targets = materialize(targets.join(resolved, ["latitude", "longitude"], "left_anti"), "knn-targets")
         if targets.isEmpty():
             break
-        reach *= 2
+        dlat, dlon = 2 * dlat, 2 * dlon
     near = results[0]
     for r in results[1:]:
         near = near.unionByName(r)

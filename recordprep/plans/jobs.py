@@ -689,9 +689,10 @@ def duplicate_building_clusters(spark: SparkSession, tables_dir: str) -> DataFra
         F.lower(_clean_name(F.col("nom_historique"))).alias("name_key"),
         borough_key(F.col("arrondissement")).alias("borough_key"),
     ).where(F.col("node").isNotNull())
-    by_address = df.where(F.col("adresse_key").isNotNull()).select(F.concat(F.lit("a|"), "adresse_key").alias("group"), "node")
+    by_address = df.where(F.col("adresse_key").isNotNull()).select(
+        F.struct(F.col("adresse_key").alias("name"), F.lit(None).cast("string").alias("borough")).alias("group"), "node")
     by_name = df.where(F.col("name_key").isNotNull() & F.col("borough_key").isNotNull() & (F.col("borough_key") != "")).select(
-        F.concat(F.lit("n|"), "name_key", F.lit("|"), "borough_key").alias("group"), "node")
+        F.struct(F.col("name_key").alias("name"), F.col("borough_key").alias("borough")).alias("group"), "node")
     comps = graph.connected_components(graph.star_edges(by_address.unionByName(by_name)))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").where(F.col("cluster_size") >= 2).select(
@@ -705,7 +706,7 @@ def building_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = history.latest_snapshot(t.building_export_rows, t.export_files, payload=("voie", "debut_des_travaux"), with_hash=False)
     street = F.lower(unicode_trim(F.col("voie")))
     year = cast_year(F.col("debut_des_travaux"))
-    group = F.when((street != "") & year.isNotNull(), F.concat(street, F.lit("|"), year.cast("string")))
+    group = F.when((street != "") & year.isNotNull(), F.struct(street.alias("street"), year.alias("year")))
     nodes = snap.select(F.col("building_id").alias("node"), group.alias("group"))
     return graph.group_link_rank(nodes).select(F.col("node").alias("building_id"), "rank")
 

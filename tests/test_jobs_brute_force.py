@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordprep import profile
+from recordprep.operators import spatial
 from recordprep.plans import jobs
 from tests.util import multiset
 
@@ -437,7 +438,6 @@ def test_neighbours_with_many_buildings_at_one_position(spark):
     # shared point and scattered single buildings.
     import random
 
-    from recordprep.operators import spatial
 
     rng = random.Random(11)
     pts = [(f"h{i:03d}", 45.5, -73.6) for i in range(40)]
@@ -452,3 +452,16 @@ def test_neighbours_with_many_buildings_at_one_position(spark):
     got = {(r.building_id, r.rank): (r.neighbour_id, r.distance_m) for r in spatial.nearest_neighbours(df, k).collect()}
     assert set(got) == set(expected)
     assert all(got[key][0] == expected[key][0] and got[key][1] == pytest.approx(expected[key][1], abs=1e-6) for key in expected)
+
+
+@pytest.mark.parametrize("place", [lambda i: (45.5, -73.9 + i * i / 1000), lambda i: (45.5, -73.5)])
+def test_nearest_neighbours_on_a_line_or_at_one_place(spark, place):
+    points = [(f"b{i}", *place(i)) for i in range(9)]
+    df = spark.createDataFrame(points, "building_id string, latitude double, longitude double")
+    found = spatial.nearest_neighbours(df, 3).collect()
+    got = {(r.building_id, r.rank): r.neighbour_id for r in found}
+    expected = {}
+    for name, _, lon in points:
+        others = sorted((abs(lon - x), other) for other, _, x in points if other != name)
+        expected |= {(name, rank): other for rank, (_, other) in enumerate(others[:3], 1)}
+    assert got == expected
