@@ -56,10 +56,11 @@ _SORTED_BYTES = 4 << 20  # segment text sorted at once
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Blocks of texts, with texts longer than a slice cut into overlapping
-    slices: (first row, bytes, offsets, position of the slice in its text)."""
+    slices: (first row, bytes, offsets, position of the slice in its text).
+    A slice begins only where a string of ``LENGTH`` bytes can follow."""
     most = 1 << _PLACE_BITS
     for row, data, offsets in rolling.blocks(texts, most // 2):
-        for at in range(0, max(len(data), 1), most - LENGTH + 1):
+        for at in range(0, max(len(data) - LENGTH + 1, 1), most - LENGTH + 1):
             part = data[at : at + most]
             yield row, part, offsets if len(data) <= most else np.array([0, len(part)]), at
 

@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,19 @@ def test_repeated_passages_are_removed_exactly(docs, none, texts, monkeypatch, c
     assert suffixes.drop_repeats(none).count() == 0
 
 
+def test_every_string_of_a_long_text_is_in_one_slice():
+    most = 1 << 20
+    for size in (99, most - 99, most - 98, most, most + 1, 2 * most):
+        text = np.random.default_rng(size).integers(97, 123, size, dtype=np.uint8).tobytes().decode()
+        starts = [
+            at + start + np.arange(count)
+            for _, data, offsets, at in suffixes._slices(pa.array([text]))
+            for s in [suffixes._segments(data, offsets)]
+            for start, count in zip(s["start"], s["count"])
+        ]
+        assert np.array_equal(np.concatenate([*starts, np.zeros(0, int)]), np.arange(max(size - 99, 0)))
+
+
 def test_benchmark_passages(spark, docs, none, texts):
     items = [(1, " ".join((texts[0] or "").split()[:25])), (2, "stone MILL"), (2, "stone MILL"), (3, None), (4, "no such words here"), (None, "river old x")]
     windows = collections.defaultdict(set)
