@@ -3,8 +3,11 @@
 Every document is measured (word length, symbols, punctuation, repeated lines,
 repeated phrases).  Mergeable quantile sketches summarise each measure per
 language and source; their quartiles give an upper fence, so a source of code
-or tables gets other limits than a source of prose.  The fences are joined
-back to the documents, which are kept or rejected.
+or tables gets other limits than a source of prose.  A source's quartiles are
+blended with those of its language, which weigh as much as ``PRIOR_DOCS``
+documents: the fewer documents a source has, the more it follows the language,
+without a size at which the rule changes.  The fences are joined back to the
+documents, which are kept or rejected.
 
 Only DataFrame and SQL expressions run; nothing leaves the JVM.
 
@@ -25,8 +28,9 @@ SPACE = r"[\\x20\\x09-\\x0D]"
 WORD = r"[^\\x20\\x09-\\x0D]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Documents below which a source takes the limits of its whole language.
-LEAST_DOCS = 100
+# Documents' worth of weight that the quartiles of the whole language have in
+# those of a source: about as many as it takes to tell a quartile.
+PRIOR_DOCS = 8
 # How far above the upper quartile a document may lie, in interquartile ranges.
 FENCE = 3.0
 # Rank accuracy of the sketches: about 1% of a group's documents.
@@ -100,7 +104,7 @@ def fences(measured: DataFrame) -> DataFrame:
     """Upper limit of every measure per (lang, source), from KLL sketches.
 
     The sketches of a language's sources merge into the sketch of the
-    language, which sets the limits of sources with few documents."""
+    language, whose quartiles are blended into those of each source."""
     sources = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m, SKETCH_K).alias(m) for m in MEASURES]
     )
@@ -110,8 +114,11 @@ def fences(measured: DataFrame) -> DataFrame:
     both = sources.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def fence(m: str, spread: float) -> Column:
-        sketch = F.when(F.col("_n") >= LEAST_DOCS, F.col(m)).otherwise(F.col(f"_all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("_n") / (F.col("_n") + PRIOR_DOCS)
+        low, high = (
+            own * F.kll_sketch_get_quantile_double(m, F.lit(q)) + (1 - own) * F.kll_sketch_get_quantile_double(f"_all_{m}", F.lit(q))
+            for q in (0.25, 0.75)
+        )
         return high + FENCE * F.greatest(high - low, F.lit(spread))
 
     return both.select(

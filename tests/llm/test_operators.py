@@ -82,6 +82,14 @@ def test_quality_limits_follow_the_source(spark):
     assert kept == {i for i in range(300) if i % 2 or i % 50}
 
 
+@pytest.mark.parametrize("tables", [30, 99, 100])
+def test_quality_limits_of_small_sources_follow_them_too(spark, tables):
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = [(i, (" | " if i < tables else " ").join(word() for _ in range(120)), "en", "tables" if i < tables else "prose", 0, "") for i in range(600)]
+    assert quality.keep_good(spark.createDataFrame(rows, DOCS)).count() == len(rows)
+
+
 def test_simhash_groups(docs, none):
     rows = simhash.group_copies(docs, 3).collect()
     fps = {r.doc_id: np.uint64(r.fp & (1 << 64) - 1) for r in rows}
