@@ -69,7 +69,20 @@ def split_quotes(messages: DataFrame) -> DataFrame:
 def link_quotes(messages: DataFrame) -> DataFrame:
     """conv_id, thread (turn of its first message), position in the thread,
     turn, reply_to (turn, null for the first), role, text without quotes and
-    n_quotes (passages removed)."""
+    n_quotes (passages removed).
+
+    Rows without conv_id or turn have no place in a conversation: they go
+    around the grouping, so that none of them merge."""
+    rows = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
+    placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    alone = rows.where(~placed).select(
+        "conv_id", F.col("turn").alias("thread"), F.lit(1).alias("position"), "turn", F.lit(None).cast("long").alias("reply_to"),
+        "role", F.coalesce("text", F.lit("")).alias("text"), F.lit(0).cast("long").alias("n_quotes"),
+    )
+    return _link(rows.where(placed)).unionByName(alone)
+
+
+def _link(messages: DataFrame) -> DataFrame:
     parts = materialize(split_quotes(messages), "passages")
     original = parts.where("level = 0 AND passage <> ''").groupBy("conv_id", "hash").agg(F.min("turn").alias("_original"))
     found = parts.where("level > 0").join(original, ["conv_id", "hash"]).where("_original < turn")

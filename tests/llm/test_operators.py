@@ -230,6 +230,14 @@ def test_quotes_are_linked_and_removed(spark):
     }
 
 
+def test_messages_without_a_place_stay_apart(spark):
+    # Invented chat turns.
+    rows = [(None, 0, "a", "One."), (None, 0, "b", "Two."), (None, 0, "b", "Two."), (5, None, "a", "Three."), (5, None, "a", "> Four."), (None, None, "a", None)]
+    got = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.text for r in got) == ["", "> Four.", "One.", "Three.", "Two.", "Two."]
+    assert all((r.thread, r.position, r.reply_to, r.n_quotes) == (r.turn, 1, None, 0) for r in got)
+
+
 def test_licence_phrases_and_notices(spark, docs, none):
     rows = [(1, "x Licensed under the Apache License, Version 2.0."), (2, "CC BY, cc-by"), (3, "Licensed under the apache licence"), (4, None), (5, "All rights reserved. General Public License")]
     got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels, r.score) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
