@@ -230,6 +230,20 @@ def test_quotes_are_linked_and_removed(spark):
     }
 
 
+def test_partial_and_interleaved_quotes_are_linked(spark):
+    # Invented chat turns.
+    rows = [
+        (1, 0, "a", "Bring the map.\n\nWe leave at nine. The bus\nis slow, so hurry."),
+        (1, 1, "b", "> We leave at nine. The bus is slow, so hurry.\nFine."),
+        (1, 2, "c", "> Bring the map.\nWhich?\n> The bus is slow, so hurry.\nNo."),
+        (1, 3, "a", "> We leave at nine. Or ten, he said.\nWho?"),
+    ]
+    got = {r.turn: r for r in quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert {k: (r.thread, r.reply_to, r.text, r.n_quotes) for k, r in got.items()} == {
+        0: (0, None, rows[0][3], 0), 1: (0, 0, "Fine.", 1), 2: (0, 0, "Which?\nNo.", 2), 3: (0, 0, "> Or ten, he said.\nWho?", 1),
+    }
+
+
 def test_messages_without_a_place_stay_apart(spark):
     # Invented chat turns.
     rows = [(None, 0, "a", "One."), (None, 0, "b", "Two."), (None, 0, "b", "Two."), (5, None, "a", "Three."), (5, None, "a", "> Four."), (None, None, "a", None)]
