@@ -7,6 +7,12 @@ say which notice may stand there and where that would begin; all that agree on
 a place are one candidate.  A candidate counts when enough of the notice's
 words stand in their places and its key phrase is complete.
 
+Short notices and the standard headers of source files are indexed whole.  The
+full texts of licences (``licence_texts``) are cut into passages, leaving out
+those that another licence has too; a text counts when passages with half of
+its words are found.  Where notices of two licences overlap, the one with more
+words in place stands.
+
 Fixed phrases are looked up besides, and their labels are always reported.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with
@@ -17,7 +23,10 @@ gives an empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +65,90 @@ NOTICES = {
         "unencumbered software released into the public domain",
     ),
 }
+# Further notices of a label, each with its key phrase.
+HEADERS = [
+    ("mit", "licensed under the mit license", "mit license"),
+    *(
+        (
+            f"{label}-{version}",
+            f"this {thing} is free software you can redistribute it and or modify it under the terms of the gnu {name}"
+            f" as published by the free software foundation {either}version {number} of the license",
+            f"gnu {name} as published by the free software foundation {either}version {number} of the license",
+        )
+        for label, thing, name, versions in (
+            ("gpl", "program", "general public license", {"2.0": "2", "3.0": "3"}),
+            ("lgpl", "library", "lesser general public license", {"2.1": "2 1", "3.0": "3"}),
+            ("agpl", "program", "affero general public license", {"3.0": "3"}),
+        )
+        for version, number in versions.items()
+        for either in ("either ", "")
+    ),
+    *(
+        (label, f"licensed under the gnu {name}", f"gnu {name}")
+        for label, name in (
+            ("gpl-2.0", "general public license version 2"),
+            ("lgpl-2.1", "lesser general public license version 2 1"),
+            ("lgpl-3.0", "lesser general public license version 3"),
+            ("agpl-3.0", "affero general public license version 3"),
+        )
+    ),
+    (
+        "agpl-3.0",
+        "the gnu affero general public license is a free copyleft license for software and other kinds of works"
+        " specifically designed to ensure cooperation with the community in the case of network server software",
+        "gnu affero general public license",
+    ),
+    *(
+        (label, f"licensed under {name}", name)
+        for label, short, long in (
+            ("cc-by-4.0", "by", "attribution"),
+            ("cc-by-sa-4.0", "by sa", "attribution sharealike"),
+            ("cc-by-nc-4.0", "by nc", "attribution noncommercial"),
+        )
+        for name in (f"cc {short} 4 0", f"a creative commons {long} 4 0 international license", f"the creative commons {long} 4 0 international license")
+    ),
+    (
+        "cc0-1.0",
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+        "waived all copyright and related or neighboring rights",
+    ),
+]
+TEXTS = Path(__file__).parent / "licence_texts"  # label.txt
+PASSAGE_WORDS = 40  # at most; a remainder of under a quarter is left out
 RARE_WORDS = 3  # indexed words of each notice
 MIN_SHARE = 0.8  # of a notice's words that must stand in place
+MIN_TEXT_SHARE = 0.5  # of a full text's own words, in passages found
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+class Notice(NamedTuple):
+    """Words to find in a row, and the share of its licence's text that they
+    are (None for a notice that says enough by itself)."""
+
+    label: str
+    words: list[str]
+    key: str = ""
+    weight: float | None = None
+
+
+def notices() -> list[Notice]:
+    """Short notices, headers and the passages of full texts."""
+    found = [Notice(label, words.split(), key) for label, (words, key) in NOTICES.items()]
+    found += [Notice(label, words.split(), key) for label, words, key in HEADERS]
+    texts = {file.stem: file.read_text("utf-8") for file in sorted(TEXTS.glob("*.txt"))}
+    plain = {label: " ".join(_WORD.findall(text.lower())) for label, text in texts.items()}
+    for label, text in texts.items():
+        own = []
+        for paragraph in re.split(r"\n\s*\n", text):
+            words = _WORD.findall(paragraph.lower())
+            passages = [words[i : i + PASSAGE_WORDS] for i in range(0, len(words), PASSAGE_WORDS)]
+            own += [
+                p for p in passages
+                if len(p) >= PASSAGE_WORDS / 4 and not any(" ".join(p) in other for name, other in plain.items() if name != label)
+            ]
+        total = sum(map(len, own))
+        found += [Notice(label, p, weight=len(p) / total) for p in own]
+    return found
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,57 +192,74 @@ def document_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {word: n for word, n in rows.collect()}  # one row for each word of the notices
 
 
-def rare_word_index(frequency: dict[str, int]) -> dict[int, list[tuple[str, int]]]:
-    """Postings (notice, position) of each notice's rarest words."""
-    index: dict[int, list[tuple[str, int]]] = {}
-    for label, (notice, _) in NOTICES.items():
-        words = notice.split()
-        rare = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[:RARE_WORDS]
-        for at, word in enumerate(words):
+def rare_word_index(frequency: dict[str, int], wanted: list[Notice]) -> dict[int, list[tuple[int, int]]]:
+    """Postings (notice, position) of each notice's rarest words.  A notice of
+    which too many words occur nowhere in the corpus stands nowhere either."""
+    index: dict[int, list[tuple[int, int]]] = {}
+    for number, notice in enumerate(wanted):
+        known = [w for w in notice.words if frequency.get(w)]
+        if len(known) < MIN_SHARE * len(notice.words):
+            continue
+        rare = sorted(set(known), key=lambda w: (frequency[w], w))[:RARE_WORDS]
+        for at, word in enumerate(notice.words):
             if word in rare:
-                index.setdefault(int(_phrase(word)[0]), []).append((label, at))
+                index.setdefault(int(_phrase(word)[0]), []).append((number, at))
     return index
 
 
-def _scan(hashes: np.ndarray, text: np.ndarray, index: dict, notices: dict) -> Iterator[tuple[int, str, float]]:
-    """(text, label, share of words in place) of every notice found."""
-    first = np.searchsorted(text, text)  # word at which each word's text begins
-    starts: dict[str, list[np.ndarray]] = {}
+def _scan(hashes: np.ndarray, text: np.ndarray, index: dict, wanted: list) -> Iterator[tuple[int, str, float]]:
+    """(text, label, share of words in place) of every licence found."""
+    if not index or not len(hashes):
+        return
+    starts: dict[int, list[np.ndarray]] = {}
     keys = np.sort(np.array(list(index), np.uint64))
     row = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
     rare = np.flatnonzero(keys[row] == hashes)
-    for key in np.unique(hashes[rare]):
-        at = rare[hashes[rare] == key]
-        for label, position in index[int(key)]:
-            starts.setdefault(label, []).append(at - position)
-    for label, found in starts.items():
-        notice, key_phrase, key_at = notices[label]
-        begin = np.unique(np.concatenate(found))
-        begin = begin[(begin >= 0) & (begin + key_at + len(key_phrase) <= len(hashes))]
-        own = text[begin + key_at]
-        whole = np.ones(len(begin), bool)
-        for i, word in enumerate(key_phrase):
-            whole &= (hashes[begin + key_at + i] == word) & (text[begin + key_at + i] == own)
-        begin, own = begin[whole], own[whole]
-        same = np.zeros(len(begin))
-        for i, word in enumerate(notice):
-            at = np.minimum(begin + i, len(hashes) - 1)
-            same += (hashes[at] == word) & (text[at] == own) & (begin + i < len(hashes)) & (begin + i >= first[begin + key_at])
-        share = same / len(notice)
-        for t, s in zip(own[share >= MIN_SHARE].tolist(), share[share >= MIN_SHARE].tolist()):
-            yield t, label, s
+    rare = rare[np.argsort(row[rare], kind="stable")]
+    for at in np.split(rare, np.flatnonzero(np.diff(row[rare])) + 1) if len(rare) else ():
+        for number, position in index[int(hashes[at[0]])]:
+            starts.setdefault(number, []).append(np.stack([at - position, text[at]]))
+    found: dict[int, list[tuple[float, int, int, int]]] = {}
+    for number, places in starts.items():
+        _, words, key_at, key_size, _ = wanted[number]
+        # A notice can begin before its text does, when its first words are missing.
+        every = np.unique(np.concatenate(places, axis=1), axis=1)
+        for i in range(0, every.shape[1], 1 << 14):
+            begin, own = every[:, i : i + (1 << 14)]
+            at = begin[:, None] + np.arange(len(words))
+            inside = np.clip(at, 0, len(hashes) - 1)
+            same = (at == inside) & (hashes[inside] == words) & (text[inside] == own[:, None])
+            share = same.mean(axis=1)
+            for k in np.flatnonzero((share >= MIN_SHARE) & same[:, key_at : key_at + key_size].all(axis=1)).tolist():
+                found.setdefault(int(own[k]), []).append((float(share[k]), int(begin[k]), int(begin[k]) + len(words), number))
+    for t, places in found.items():
+        best: dict[int, float] = {}
+        for share, low, high, number in places:
+            label = wanted[number][0]
+            if not any(s > share and a < high and low < b and wanted[n][0] != label for s, a, b, n in places):
+                best[number] = max(best.get(number, 0.0), share)
+        whole: dict[str, float] = {}
+        for number, share in best.items():
+            label, weight = wanted[number][0], wanted[number][-1]
+            if weight is None:
+                yield t, label, share
+            else:
+                whole[label] = whole.get(label, 0.0) + weight * share
+        for label, share in whole.items():
+            if share >= MIN_TEXT_SHARE:
+                yield t, label, min(share, 1.0)
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Per document: n_words, n_base (places of the fixed phrases), first_word
     and last_word (their smallest and largest start), base_labels and labels
-    (arrays, sorted) and score, the best share of a notice found in place."""
-    words = sorted({w for notice, _ in NOTICES.values() for w in notice.split()})
-    index = rare_word_index(document_frequencies(docs, words))
-    notices = {}
-    for label, (notice, key) in NOTICES.items():
-        key_at = len(notice[: notice.index(key)].split())
-        notices[label] = (_phrase(notice), _phrase(key), key_at)
+    (arrays, sorted) and score, the best share of a notice or full text found in place."""
+    known = notices()
+    index = rare_word_index(document_frequencies(docs, sorted({w for notice in known for w in notice.words})), known)
+    wanted = []
+    for label, words, key, weight in known:
+        notice = " ".join(words)
+        wanted.append((label, _phrase(notice), len(notice[: notice.index(key)].split()), len(key.split()), weight))
     phrases = [(_phrase(p), label) for p, label in PHRASES.items()]
     rows = docs.select("doc_id", "text")
 
@@ -169,7 +277,7 @@ def scan(docs: DataFrame) -> DataFrame:
                         places[text[at]].append(at - int(begin[text[at]]))
                         base[text[at]].add(label)
                 labels, score = [set(b) for b in base], [0.0] * n
-                for t, label, share in _scan(hashes, text, index, notices) if len(hashes) else ():
+                for t, label, share in _scan(hashes, text, index, wanted):
                     labels[t].add(label)
                     score[t] = max(score[t], share)
                 yield pa.record_batch({

@@ -262,6 +262,24 @@ def test_licence_phrases_and_notices(spark, docs, none):
     assert licences.scan(none).count() == 0
 
 
+def test_whole_licences_and_file_headers(spark):
+    header = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {file.stem: file.read_text("utf-8") for file in licences.TEXTS.glob("*.txt")}
+    rows = [(label, f"Copyright 2020 A. Person\n\n{text}") for label, text in texts.items()] + [
+        ("gpl-2.0", header.format("program", ";", "General Public License", "2")), ("gpl-3.0", header.format("program", ":", "General Public License", "3")),
+        ("lgpl-2.1", header.format("library", ";", "Lesser General Public License", "2.1")), ("agpl-3.0", header.format("program", ":", "Affero General Public License", "3")),
+        ("cc-by-sa-4.0", "This work is licensed under CC BY-SA 4.0."),
+    ]
+    for r in licences.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        assert set(r.labels) - set(r.base_labels) == {r.doc_id}
+
+
+def test_licence_labels_do_not_depend_on_the_rows_around(spark):
+    notice = "work is licensed under the GNU General Public License version 3"  # its first word is missing
+    rows = spark.createDataFrame([(1, notice), (2, notice)], "doc_id long, text string").coalesce(1)
+    assert [r.labels for r in licences.scan(rows).collect()] == [["gpl", "gpl-3.0"]] * 2
+
+
 def test_language_model(docs, none, texts, monkeypatch):
     monkeypatch.setattr(lm, "COMMON_WORDS", 6)
     held = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
