@@ -1,8 +1,8 @@
 """SentencePiece encoding with the N best segmentations, and exact decoding.
 
-No piece runs across a space or a line break, so a text falls into units (a
-space with the word after it, or a line break) whose segmentations are
-independent.  Forward Viterbi scores of all different units of a block are
+No piece goes on after a word's end or across a line break, so a text falls into
+units (a run of spaces with the word after it, or a line break) whose
+segmentations are independent; a model with other pieces is refused.  Forward Viterbi scores of all different units of a block are
 computed together, with the score of each unit's runner-up.  The N best
 segmentations of a text can differ from the best only in the N - 1 units with
 the closest runners-up; there, a backward A* search over the piece lattice,
@@ -43,7 +43,9 @@ class Pieces:
         self.bytes = [spm.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         special = lambda i: spm.is_control(i) or spm.is_unknown(i) or spm.is_byte(i) or spm.is_unused(i)
         plain = {spm.id_to_piece(i).replace(SPACE, " "): i for i in range(len(spm)) if not special(i)}
-        self.ids = {p: i for p, i in plain.items() if " " not in p[1:]}
+        self.ids = {p: i for p, i in plain.items() if p}
+        if across := [p for p in self.ids if " " in p.lstrip(" ") or "\n" in p and len(p) > 1]:
+            raise ValueError(f"pieces that run across words or lines: {across[:5]}")
         self.text = {i: p.encode() for p, i in plain.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
         scores = {p: spm.get_score(i) for p, i in self.ids.items()}
         if min(scores.values()) < -1000:
@@ -131,8 +133,10 @@ def n_best(pieces: Pieces, unit: str, n: int) -> list[tuple[float, tuple[int, ..
                 path = path[1]
             found.append((done, tuple(ids)))
             continue
-        for start, score, ids in arcs[at]:
-            tie += 1
+        # Of equal scores the last one pushed, the longest piece, goes on first,
+        # so that the many equal ways to cut a long run of spaces don't pile up.
+        for start, score, ids in reversed(arcs[at]):
+            tie -= 1
             heapq.heappush(queue, (-(done + score + forward[start]), tie, start, done + score, (ids, path)))
     return found
 
@@ -204,7 +208,9 @@ def encode(pieces: Pieces, texts: list[str], n: int) -> Iterator[tuple[np.ndarra
     size = np.fromiter((len(t) + 1 if t else 0 for t in texts), np.int64, len(texts))
     is_break = codes == 10
     begins = (codes == 32) | is_break
+    begins[1:] &= (codes[:-1] != 32) | is_break[1:]
     begins[1:] |= is_break[:-1]
+    begins[(np.cumsum(size) - size)[size > 0]] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(codes))[: len(start)]
     _, example, unit = np.unique(_hashes(codes)[1](start, end), return_index=True, return_inverse=True)
@@ -264,3 +270,17 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = N_BEST) -> DataFram
                 )
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {SCHEMA}")
+
+
+def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
+    """doc_id and text of every row of ``encode_documents``, from its ids."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    rows = encoded.select("doc_id", "ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load(shared.value)
+        for batch in batches:
+            texts = [pieces.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string")

@@ -203,6 +203,19 @@ def test_n_best_matches_all_segmentations():
         assert np.allclose([s for s, _ in pieces.n_best(model, unit, 5)], every(unit)[:5])
 
 
+def test_runs_of_spaces_take_the_best_pieces(spark):
+    model = tokenizer("piece_bpe_32k.model")
+    texts = ["def f():\n        return  1", "a    b", "  x ", " ", "end ", " next", "a" + " " * 3000 + "b", None]
+    encoded = pieces.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), model)
+    assert {r.doc_id: r.text for r in pieces.decode_documents(encoded, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    known = pieces.load(model)
+    for r in encoded.where("doc_id < 6").collect():
+        # The whole text as one lattice.
+        best = pieces.n_best(known, " " + texts[r.doc_id], 3)
+        assert np.allclose(r.scores, [score for score, _ in best], atol=1e-3)
+    assert known.ids[" " * 7] in encoded.where("doc_id = 0").first().ids  # the eighth space belongs to "return"
+
+
 def test_context_totals(spark, docs, none):
     counted = lengths.encoded_lengths(docs, tokenizer("byte_bpe_50k.tiktoken"))
     sizes = [r.n_tokens for r in counted.collect()] + [5000, 5000, 3000]
