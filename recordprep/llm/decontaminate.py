@@ -20,6 +20,7 @@ test set leaves every document clean.
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -119,16 +120,33 @@ def search(hashes: np.ndarray, text: np.ndarray, tests: Windows) -> tuple[np.nda
     return suffix[places], window
 
 
-def _parts(items: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
-    """The test items in lists of bounded text size, read one by one."""
-    part, size = [], 0
-    for row in items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).toLocalIterator():
-        part.append((row[0], row[1]))
-        size += len(row[1])
-        if size >= PART_BYTES:
-            yield part
-            part, size = [], 0
-    yield part
+def _parts(items: DataFrame, window: int) -> Iterator[tuple[dict[int, Windows], bool]]:
+    """The windows of the test items in parts of bounded text size, and whether
+    a part is the last.  Tasks build and store them; one at a time is read."""
+    rows = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = [], 0
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                part.append((item, text))
+                held += len(text.encode())
+                if held >= 2 * PART_BYTES:  # rows are dealt evenly, but not their sizes
+                    yield pa.record_batch({"part": pa.array([pickle.dumps(index_items(part, window))], pa.binary())})
+                    part, held = [], 0
+        if part:
+            yield pa.record_batch({"part": pa.array([pickle.dumps(index_items(part, window))], pa.binary())})
+
+    stored = materialize(rows.repartition(size // PART_BYTES + 1).mapInArrow(run, "part binary"), "test-windows")
+    parts = stored.toLocalIterator()
+    part = next(parts, None)
+    if part is None:
+        yield {}, True
+    while part is not None:
+        following = next(parts, None)
+        yield pickle.loads(part[0]), following is None
+        part = following
 
 
 def _matches(texts: pa.Array, index: dict[int, Windows]) -> Iterator[tuple]:
@@ -158,11 +176,8 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.expr(f"cast(array() AS {_MATCHES})").alias("matches"))
-    parts = _parts(items)
-    part = next(parts)
-    while part is not None:
-        following = next(parts, None)
-        tests, last = spark.sparkContext.broadcast(index_items(part, window)), following is None
+    for part, last in _parts(items, window):
+        tests = spark.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], tests=tests, last=last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -179,7 +194,6 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
         rows = rows.mapInArrow(run, f"doc_id {id_type}, text string, n_words long, matches {_MATCHES}")
         if not last:
             rows = materialize(rows, "test-matches")
-        part = following
     return rows.select("doc_id", "n_words", "matches")
 
 
@@ -218,8 +232,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     """``docs`` without those that hold a test window.  Documents pass whole
     through the search, so nothing is joined or shuffled."""
     at = docs.columns.index("text")
-    for part in _parts(items):
-        tests = docs.sparkSession.sparkContext.broadcast(index_items(part, window))
+    for part, last in _parts(items, window):
+        tests = docs.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -231,4 +245,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)
+        if not last:  # else every task would hold the windows of all parts
+            docs = materialize(docs, "clean-documents")
     return docs

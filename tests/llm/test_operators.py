@@ -15,6 +15,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from recordprep.llm import decontaminate, lengths, licences, lm, pieces, quality, quotes, simhash, suffixes, warc
@@ -169,6 +170,23 @@ def test_benchmark_passages(spark, docs, none, texts):
     assert decontaminate.report(none, table).count() == 0
 
 
+def test_benchmark_windows_are_built_by_tasks_in_parts(spark, docs, texts, monkeypatch):
+    table = spark.createDataFrame([(i, " ".join((texts[i] or "").split()[:12])) for i in range(4)], "item_id long, text string")
+    whole = {tuple(r) for r in decontaminate.report(docs, table).select("doc_id", "n_hit", "n_items").collect()}
+    clean = {r.doc_id for r in decontaminate.drop_contaminated(docs, table).collect()}
+    index = decontaminate.index_items
+
+    def in_a_task(*args):
+        assert TaskContext.get() is not None
+        return index(*args)
+
+    monkeypatch.setattr(decontaminate, "index_items", in_a_task)
+    monkeypatch.setattr(decontaminate, "PART_BYTES", 100)
+    assert len(list(decontaminate._parts(table, 10))) > 1
+    assert {tuple(r) for r in decontaminate.report(docs, table).select("doc_id", "n_hit", "n_items").collect()} == whole
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, table).collect()} == clean
+
+
 def tokenizer(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
