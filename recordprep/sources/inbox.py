@@ -140,10 +140,13 @@ def file_records(files: DataFrame) -> DataFrame:
     with_header = files.select(
         "file_id", "file_name", "received_at", "encoding",
         F.filter(matches, lambda m: m != "").alias("m"),
-    ).withColumn("header", split_fields(_strip_line_end(F.element_at("m", 1))))
+    ).select(
+        "file_id", "file_name", "received_at", "encoding", split_fields(_strip_line_end(F.element_at("m", 1))).alias("header"),
+        (F.size("m") - 2).alias("last"), F.slice("m", 2, F.greatest(F.size("m") - 1, F.lit(0))).alias("lines"),
+    )
+    # Nothing beside the explode may use the array, or every row would carry it.
     exploded = with_header.select(
-        "file_id", "file_name", "received_at", "encoding", "header", (F.size("m") - 2).alias("last"),
-        F.posexplode(F.slice("m", 2, F.greatest(F.size("m") - 1, F.lit(0)))).alias("pos", "line"),
+        "file_id", "file_name", "received_at", "encoding", "header", "last", F.posexplode("lines").alias("pos", "line"),
     )
     terminated = F.col("line").rlike(r"(?:\r\n|\n|\r)\z")
     records = exploded.where(terminated).select(
