@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordprep.llm import decontaminate, lengths, licences, lm, pieces, quality, simhash, suffixes, warc
+from recordprep.llm import decontaminate, infill, lengths, licences, lm, pieces, quality, resample, simhash, suffixes, warc
 from recordprep.session import scratch_dir
 from recordprep.sources.tables import read_table
 
@@ -78,3 +78,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(warc.from_pages(read_table(spark, tables_dir, "pages")), captured)
     warc.write_archives(warc.resolve_revisits(warc.read_archives(spark, captured)), deduplicated)
     return warc.read_archives(spark, deduplicated).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str, percent: int = 5) -> DataFrame:
+    """Every document's importance for the benchmark's kind of text, and the
+    rank of those drawn."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    drawn = resample.resample(docs, target, percent, ["doc_id"])
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document made ready for filling its middle, and of the
+    text restored from that."""
+    made = infill.restore(infill.transform(read_table(spark, tables_dir, "documents"), ["doc_id"]))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return made.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
