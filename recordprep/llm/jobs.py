@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordprep.llm import decontaminate, infill, lengths, licences, lm, pieces, quality, resample, simhash, suffixes, warc
+from recordprep.llm import decontaminate, infill, lengths, licences, lm, passages, pieces, quality, resample, simhash, suffixes, warc
 from recordprep.session import scratch_dir
 from recordprep.sources.tables import read_table
 
@@ -94,3 +94,10 @@ def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = infill.restore(infill.transform(read_table(spark, tables_dir, "documents"), ["doc_id"]))
     digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
     return made.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document once runs of words that occurred earlier
+    are removed."""
+    cut = passages.remove_repeats(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    return cut.select("doc.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
