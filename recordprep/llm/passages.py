@@ -261,11 +261,14 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     """(doc_id, low, high): stretches of words to remove; they may overlap."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     with workspace(docs.sparkSession) as keep:
-        found = keep(_segments_of(texts), "segments")
-        different = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"), F.count(F.lit(1)).alias("n"))
+        with workspace(docs.sparkSession) as keep_all:
+            every = keep_all(_segments_of(texts), "segments")
+            again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+            found = keep(every.join(again, "anchor"), "shared-segments")
+        different = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
         different = keep(different, "different-segments")
-        shared = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).where("n > 1")
-        shared = different.drop("n").join(shared.select("anchor", (F.col("kinds") > CROWDED).alias("crowded")), "anchor")
+        kinds = different.groupBy("anchor").agg((F.count(F.lit(1)) > CROWDED).alias("crowded"))
+        shared = different.join(kinds, "anchor")
         worded = keep(_with_words(texts, shared.select("anchor", "content", "first.*", "crowded")), "segment-words")
 
         by_anchor = worded.where("NOT crowded").drop("crowded", "skip").repartition("anchor").sortWithinPartitions("anchor")
