@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from recordprep import profile
 from recordprep.functions import text as tx
-from recordprep.functions.entities import extract_entities as entity_struct
+from recordprep.functions.entities import extract_entities as entity_struct, model_entities
 from recordprep.functions.geo import with_wgs84
 from recordprep.functions.hashing import map_hash
+from recordprep.functions.labelling import shared_labeller
 from recordprep.functions.normalize import (
     borough_key,
     cast_year,
@@ -364,14 +365,16 @@ def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ents.select(*KEYS, "e.persons", "e.orgs", "e.dates", "e.locations")
 
 
-def entity_model_enrichment(spark: SparkSession, tables_dir: str, load_model) -> DataFrame:
-    """Persons, organizations and places in each stripped summary found by a
-    supplied model (see ``functions.entities.model_entities``); dates by the
-    year rule.  Needs a model, so it is not one of the fixed-signature jobs."""
-    from recordprep.functions.entities import model_entities
+def entity_model_enrichment(spark: SparkSession, tables_dir: str, load_model=None) -> DataFrame:
+    """Persons, organizations and places that a model finds in each stripped
+    and repaired summary; dates by the year rule.
 
-    rows = _t(spark, tables_dir).building_export_rows
-    ents = rows.select(*KEYS, model_entities(tx.strip_html(F.col("historique_sommaire")), load_model).alias("e"))
+    The model is the table ``entity_model`` (see ``functions.labelling``), or
+    whatever ``load_model`` gives (see ``functions.entities.model_entities``)."""
+    t = _t(spark, tables_dir)
+    text = tx.fix_encoding(tx.strip_html(F.col("historique_sommaire")))
+    found = model_entities(F.col("text"), load_model or shared_labeller(t.entity_model))
+    ents = t.building_export_rows.select(*KEYS, text.alias("text")).select(*KEYS, found.alias("e"))
     return ents.select(*KEYS, "e.persons", "e.orgs", "e.dates", "e.locations")
 
 
