@@ -725,22 +725,22 @@ def near_duplicate_summaries(spark: SparkSession, tables_dir: str, threshold: fl
 
 
 def _typology_docs(t: Tables) -> DataFrame:
-    """One row per building from its latest row: the cleaned typology as
-    label (null when missing) and its name plus stripped summary as text,
-    stored once because model fitting reads it several times."""
-    snap = history.latest_snapshot(t.building_export_rows, t.export_files,
-                                   payload=("nom_historique", "typologie", "historique_sommaire"), with_hash=False)
-    docs = snap.select(
-        "building_id",
-        audits.cleaned_name(F.col("typologie")).alias("label_text"),
+    """Surveyed buildings, and each building's latest export row: the cleaned
+    typology as label (null when missing), name plus stripped summary as text.
+    Stored once because model fitting reads it several times."""
+    columns = ("nom_historique", "typologie", "historique_sommaire")
+    latest = history.latest_snapshot(t.building_export_rows, t.export_files, payload=columns, with_hash=False)
+    rows = t.surveyed_buildings.select("survey_id", *columns).unionByName(latest.select("building_id", *columns), allowMissingColumns=True)
+    return materialize(rows.select(
+        "survey_id", "building_id", audits.cleaned_name(F.col("typologie")).alias("label_text"),
         F.concat_ws(" ", tx.fix_encoding(F.col("nom_historique")), tx.strip_html(tx.fix_encoding(F.col("historique_sommaire")))).alias("features_text"),
-    )
-    return materialize(docs, "typology-docs")
+    ), "typology-docs")
 
 
 def typology_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted typology of buildings without one and of the held-out test
-    buildings, from a naive Bayes model of names and summaries."""
+    """Predicted typology of surveyed and exported buildings without one, and
+    of the survey's held-out test rows, from a naive Bayes model of names and
+    summaries that the survey teaches."""
     predictions, _ = learning.classify_typology(_typology_docs(_t(spark, tables_dir)))
     return predictions
 

@@ -30,21 +30,23 @@ def test_typology_model_learns_when_text_carries_the_label(spark):
         words = kinds[kind].split() + rng.sample(filler, 3)
         rng.shuffle(words)
         label = None if i % 10 == 0 else kind
-        rows.append((f"b{i:04d}", label, " ".join(words)))
-    docs = spark.createDataFrame(rows, "building_id string, label_text string, features_text string")
+        rows.append((i, None, label, " ".join(words)))
+    rows += [(None, "b1", None, "quai voies train"), (None, "b2", "Gare", "quai voies train")]
+    docs = spark.createDataFrame(rows, "survey_id long, building_id string, label_text string, features_text string")
     preds, quality = learning.classify_typology(docs, evaluate=True)
     assert quality["test_accuracy"] >= 0.9
     assert quality["test_accuracy"] > quality["majority_rate"]
-    unlabelled = {r[0] for r in rows if r[1] is None}
-    got = {r.building_id: r.in_test for r in preds.collect()}
-    assert unlabelled <= set(got)
-    assert all(got[b] for b in set(got) - unlabelled)
+    unlabelled = {r[:2] for r in rows if r[2] is None}
+    got = {(r.survey_id, r.building_id): r for r in preds.collect()}
+    assert unlabelled <= set(got) and (None, "b2") not in got
+    assert all(got[k].in_test for k in set(got) - unlabelled)
+    assert got[None, "b1"].predicted == "Gare"
 
 
-def test_typology_quality_is_measured_on_the_tables(spark, sf001):
+def test_typology_of_held_out_survey_rows(spark, sf001):
     quality = jobs.typology_model_quality(spark, sf001)
-    assert 0.0 <= quality["test_accuracy"] <= 1.0
-    assert 0.0 < quality["majority_rate"] <= 1.0
+    assert quality["test_accuracy"] >= 0.5
+    assert quality["test_accuracy"] > quality["majority_rate"]
 
 
 def test_predictions_cover_targets(spark, sf001):
@@ -52,5 +54,6 @@ def test_predictions_cover_targets(spark, sf001):
     assert preds.columns == ["file_id", "line_no", "predicted_district_id"]
     assert preds.where("predicted_district_id is null").count() == 0
     typ = jobs.typology_classifier(spark, sf001)
-    assert typ.columns == ["building_id", "predicted", "in_test"]
-    assert typ.groupBy("building_id").count().where("count > 1").count() == 0
+    assert typ.columns == ["survey_id", "building_id", "predicted", "in_test"]
+    assert typ.groupBy("survey_id", "building_id").count().where("count > 1").count() == 0
+    assert typ.where("predicted IS NULL OR (survey_id IS NULL) = (building_id IS NULL)").count() == 0
