@@ -149,13 +149,13 @@ def file_checksum_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record of every received file, keyed by its header text."""
-    records = ib.file_records(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    records = ib.file_records(ib.with_encoding(_t(spark, tables_dir).inbox_files))
     return ib.raw_values(records)
 
 
 def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header columns of each file, normalized, with collisions flagged."""
-    cols = ib.header_columns(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    cols = ib.header_columns(ib.with_encoding(_t(spark, tables_dir).inbox_files))
     same = F.count(F.lit(1)).over(Window.partitionBy("file_id", "name"))
     return cols.select(
         "file_id", "position", "raw_name", "name",
@@ -167,20 +167,20 @@ def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strip_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header columns of each received file with outer whitespace trimmed;
     inner spaces and case are kept."""
-    cols = ib.header_columns(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    cols = ib.header_columns(ib.with_encoding(_t(spark, tables_dir).inbox_files))
     return cols.select("file_id", "position", "raw_name", unicode_trim(F.col("raw_name")).alias("name"))
 
 
 def lowercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header columns of each received file lowercased, nothing else changed
     (no trimming, no snake-casing)."""
-    cols = ib.header_columns(ib.decoded_files(_t(spark, tables_dir).inbox_files))
+    cols = ib.header_columns(ib.with_encoding(_t(spark, tables_dir).inbox_files))
     return cols.select("file_id", "position", "raw_name", F.lower(F.col("raw_name")).alias("name"))
 
 
 def missing_source_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source columns absent from each file's header."""
-    files = ib.decoded_files(_t(spark, tables_dir).inbox_files)
+    files = ib.with_encoding(_t(spark, tables_dir).inbox_files)
     cols = ib.header_columns(files).groupBy("file_id").agg(F.collect_set("name").alias("names"))
     every = files.select("file_id").join(cols, "file_id", "left")
     missing = F.array_except(F.array(*[F.lit(c) for c in SOURCE]), F.coalesce(F.col("names"), F.array().cast("array<string>")))
@@ -193,7 +193,7 @@ _MOJIBAKE = r"Ã[\x{80}-\x{BF}]|â€"
 def inbox_encoding_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per received file: detected encoding, data rows still showing
     mis-decoded accents, and whether the file looks suspicious."""
-    files = ib.decoded_files(_t(spark, tables_dir).inbox_files)
+    files = ib.with_encoding(_t(spark, tables_dir).inbox_files)
     records = ib.file_records(files)
     bad = records.groupBy("file_id").agg(F.count_if(F.col("record").rlike(_MOJIBAKE)).alias("mojibake_rows"))
     out = files.select("file_id", "encoding").join(bad, "file_id", "left")
@@ -214,7 +214,7 @@ def ingest_inbox_files(spark: SparkSession, tables_dir: str, run_instant: dateti
     t = _t(spark, tables_dir)
     root = root or scratch_dir(spark, "inbox-load")
     raw = store.StageTable(spark, f"{root}/raw")
-    rows = ib.source_rows(ib.file_records(ib.decoded_files(t.inbox_files)))
+    rows = ib.source_rows(ib.file_records(ib.with_encoding(t.inbox_files)))
     hashed = with_record_hash(rows)
     known_parts = [t.ingested_records] + ([] if raw.is_empty() else [raw.read()])
     fresh = new_rows(hashed, known_hashes(*known_parts))
@@ -239,7 +239,7 @@ def csv_folder_load(spark: SparkSession, folder: str, null_values: tuple[str, ..
     columns go to the table ``rejected`` with the columns they lack, the others
     to ``loaded``; with ``strict`` the first such record raises instead and
     nothing is written.  Returns all records."""
-    records = ib.named_values(ib.file_records(ib.decoded_files(ib.folder_files(spark, folder))), null_values)
+    records = ib.named_values(ib.file_records(ib.with_encoding(ib.folder_files(spark, folder))), null_values)
     rules = [contracts.Rule(c, "not_null", F.try_element_at("values", F.lit(c)).isNull()) for c in required]
     if strict:
         contracts.stop_at_first_failure(records, rules, "csv folder")

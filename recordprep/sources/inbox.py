@@ -1,10 +1,9 @@
 """Received CSV files as whole-file bytes (one row per file), from a table or
 from a folder.
 
-Encoding detection, decoding and CSV parsing are native expressions: a file's
-bytes are decoded in the task that holds the row, split into records with a
-quote-aware regular expression, and exploded so that every later step works on
-records spread over the cluster.  Parsing follows RFC 4180: comma separator,
+A file's encoding is decided from its bytes.  Its records are found in byte
+ranges that many tasks share (``sources.ranges``), then decoded and split into
+fields by native expressions.  Parsing follows RFC 4180: comma separator,
 double-quote quoting with doubled quotes inside, line breaks allowed inside
 quotes, CRLF, LF or CR line ends.
 """
@@ -17,19 +16,18 @@ from pyspark.sql import functions as F
 from recordprep import profile
 from recordprep.functions.normalize import unicode_trim
 from recordprep.functions.text import CP1252_HIGH, LATIN1_HIGH
+from recordprep.sources import ranges
 
 UTF8_BOM = "UTF-8-BOM"
 UTF8 = "UTF-8"
 WINDOWS_1252 = "windows-1252"
 LATIN1 = "ISO-8859-1"
 
-# One record with its line end (or the end of the text when the last record
-# is not terminated).  A quote has a meaning only where a field begins; inside
-# an unquoted field it is an ordinary character.  \G keeps matches contiguous,
-# so a quoted field that never closes ends the scan: the file was cut off in it.
+# The first record of a text.  A quote has a meaning only where a field begins;
+# inside an unquoted field it is an ordinary character.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _UNIT = rf'(?:{_QUOTED}[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
-_RECORD = rf'\G{_UNIT}(?:,{_UNIT})*+(?:\r\n|\n|\r|\z)'
+_HEADER = rf'\A({_UNIT}(?:,{_UNIT})*+)(?:\r\n|\n|\r|\z)'
 # One field, read after a comma that is prepended to the record.
 _FIELD = rf'\G,({_QUOTED}[^,]*+|[^,]*+)'
 
@@ -94,10 +92,6 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def _strip_line_end(match: Column) -> Column:
-    return F.regexp_replace(match, r"(?:\r\n|\n|\r)\z", "")
-
-
 # Cells that pandas reads as missing, and so did the histories it wrote.
 NULL_VALUES = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
@@ -116,43 +110,33 @@ def folder_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def decoded_files(inbox: DataFrame) -> DataFrame:
-    """file_id, file_name, received_at, encoding and decoded text per file."""
-    enc = detect_encoding(F.col("content"))
-    return (
-        inbox.select("file_id", "file_name", "received_at", "content")
-        .withColumn("encoding", enc)
-        .select("file_id", "file_name", "received_at", "encoding",
-                decode_content(F.col("content"), F.col("encoding")).alias("text"))
-    )
+def with_encoding(inbox: DataFrame) -> DataFrame:
+    """file_id, file_name, received_at, content and encoding per file."""
+    return inbox.select("file_id", "file_name", "received_at", "content", detect_encoding(F.col("content")).alias("encoding"))
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """Explode decoded files into records.
+def _header(files: DataFrame) -> Column:
+    """Raw column names of each file; only its first record is split."""
+    text = decode_content(F.col("content"), F.col("encoding"))
+    return split_fields(F.regexp_extract(text, _HEADER, 1))
+
+
+def file_records(files: DataFrame, range_bytes: int = ranges.RANGE_BYTES) -> DataFrame:
+    """The data records of ``files`` (see ``with_encoding``), each file cut into
+    ranges of about ``range_bytes`` that are parsed apart.
 
     Output: file_id, file_name, received_at, encoding, header (raw names),
     record_no (1-based, data records only), record (raw text), fields.  A
     final record cut off before its line end, or with fewer fields than the
     header, is dropped; a short record elsewhere lacks its last fields, and
-    blank lines are no records.  The header of each file travels with its records,
-    so no join back to the file is needed."""
-    matches = F.regexp_extract_all(F.col("text"), F.lit(_RECORD), 0)
-    with_header = files.select(
-        "file_id", "file_name", "received_at", "encoding",
-        F.filter(matches, lambda m: m != "").alias("m"),
-    ).select(
-        "file_id", "file_name", "received_at", "encoding", split_fields(_strip_line_end(F.element_at("m", 1))).alias("header"),
-        (F.size("m") - 2).alias("last"), F.slice("m", 2, F.greatest(F.size("m") - 1, F.lit(0))).alias("lines"),
-    )
-    # Nothing beside the explode may use the array, or every row would carry it.
-    exploded = with_header.select(
-        "file_id", "file_name", "received_at", "encoding", "header", "last", F.posexplode("lines").alias("pos", "line"),
-    )
-    terminated = F.col("line").rlike(r"(?:\r\n|\n|\r)\z")
-    records = exploded.where(terminated).select(
-        "file_id", "file_name", "received_at", "encoding", "header", (F.col("pos") == F.col("last")).alias("last"),
-        (F.col("pos") + 1).cast("int").alias("record_no"),
-        _strip_line_end(F.col("line")).alias("record"),
+    blank lines are no records."""
+    heads = files.select("file_id", "file_name", "received_at", "encoding", _header(files).alias("header"))
+    found = ranges.records(files, range_bytes).where("record_no > 0").join(heads, "file_id")
+    # Any encoding but UTF-8 is decoded byte by byte; only a header has a BOM.
+    encoding = F.when(F.col("encoding") == UTF8_BOM, UTF8).otherwise(F.col("encoding"))
+    records = found.select(
+        "file_id", "file_name", "received_at", "encoding", "header", "last", F.col("record_no").cast("int").alias("record_no"),
+        F.regexp_replace(decode_content(F.col("data"), encoding), r"(?:\r\n|\n|\r)\z", "").alias("record"),
     )
     records = records.withColumn("fields", split_fields(F.col("record")))
     whole = (F.size("fields") >= F.size("header")) | ~F.col("last")
@@ -162,9 +146,7 @@ def file_records(files: DataFrame) -> DataFrame:
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per header column: file_id, position, raw_name, name (outer
     Unicode whitespace removed, lowercased)."""
-    matches = F.regexp_extract_all(F.col("text"), F.lit(_RECORD), 0)
-    header = split_fields(_strip_line_end(F.element_at(matches, 1)))
-    cols = files.select("file_id", F.posexplode(header).alias("pos", "raw_name"))
+    cols = files.select("file_id", F.posexplode(_header(files)).alias("pos", "raw_name"))
     return cols.select(
         "file_id",
         (F.col("pos") + 1).cast("int").alias("position"),

@@ -57,7 +57,7 @@ def inbox_batch_writer(raw: store.StageTable, history: DataFrame, run_instant: d
     fingerprint the row of the earliest received file (ties: smaller file
     id), drop fingerprints already stored or in the history, append."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = with_record_hash(ib.source_rows(ib.file_records(ib.decoded_files(batch))))
+        rows = with_record_hash(ib.source_rows(ib.file_records(ib.with_encoding(batch))))
         first = rows.groupBy("record_hash").agg(
             F.min(F.struct("received_at", "file_id", "record_no", "file_name", *SOURCE)).alias("r")
         ).select("record_hash", "r.*")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
-from recordprep.sources import inbox
+from recordprep.sources import inbox, ranges
 from recordprep.sources.store import StageTable, exists, workspace
 from recordprep.sources.tables import Tables
 
@@ -25,7 +26,7 @@ def test_csv_records_are_all_kept(spark):
         "\"q,\"\"r\"\"\nnext\",\"s\"t,u\nlast,short\n"
     )
     files = spark.createDataFrame([(1, "f.csv", None, bytearray(text.encode()))], "file_id long, file_name string, received_at timestamp, content binary")
-    rows = inbox.raw_values(inbox.file_records(inbox.decoded_files(files))).orderBy("record_no").collect()
+    rows = inbox.raw_values(inbox.file_records(inbox.with_encoding(files))).orderBy("record_no").collect()
     assert [tuple(r["values"][c] for c in "abc") for r in rows] == [
         ("1", "2", "3"), ("short", "x", None), ("5", 'he said "hi" ok', "6"), ("7", '5" pipe', "8"), ("9", None, None), ('q,"r"\nnext', "st", "u"),
     ]
@@ -48,3 +49,49 @@ def test_workspace_deletes_what_it_stored(spark):
         path = kept.inputFiles()[0].rpartition("/")[0]
         assert kept.agg(F.sum("id")).first()[0] == 3 and exists(spark, path)
     assert not exists(spark, path)
+
+
+def _plain_records(text: bytes) -> list[bytes]:
+    """Data records of a file, one byte at a time."""
+    out, begin, at_start, quoted, i = [], 0, True, False, 0
+    while i < len(text):
+        c = text[i : i + 1]
+        if quoted:
+            if text[i : i + 2] == b'""':
+                i += 1
+            elif c == b'"':
+                quoted = False
+        elif c == b'"' and at_start:
+            quoted, at_start = True, False
+        elif c in b"\r\n":
+            i += text[i : i + 2] == b"\r\n"
+            out.append(text[begin : i + 1])
+            begin, at_start = i + 1, True
+        else:
+            at_start = c == b","
+        i += 1
+    return out
+
+
+def test_records_do_not_depend_on_the_ranges(spark):
+    # Deliberately damaged CSV, made up for this test.
+    rng = random.Random(8)
+    fields = [b"a", b"", b'"x,y"', b'"two\nlines"', b'"a\r\n""b""\r\n\n"', b'say "hi"', b'"q"z', "\u00e9t\u00e9".encode(), b'"' + b"long\n" * 60 + b'"']
+    text = b"".join(b",".join(rng.choices(fields, k=3)) + rng.choice([b"\n", b"\r\n", b"\r"]) for _ in range(900))
+    contents = {1: text, 2: text + b'a,"never closed\nb,c\n' * 3, 3: text + b"cut, off", 4: b"", 5: None, 6: b"\n\n"}
+    files = spark.createDataFrame([(i, c and bytearray(c)) for i, c in contents.items()], "file_id long, content binary")
+    expected = {(i, n, r) for i, c in contents.items() for n, r in enumerate(_plain_records(c or b""))}
+    for size in (1 << 30, len(text) // 50, 7):
+        got = ranges.records(files, size).collect()
+        assert {(r.file_id, r.record_no, bytes(r.data)) for r in got} == expected and len(got) == len(expected)
+        assert {r.file_id: r.record_no for r in got if r["last"]}.keys() >= {1, 6}
+
+
+def test_a_large_file_is_parsed(spark):
+    rows = 60_000
+    body = "".join(f'{i},"line one\nof {i}",{"x" * 60}\n' for i in range(rows)).encode()
+    assert len(body) > 5_000_000
+    files = spark.createDataFrame([(1, "f.csv", None, bytearray(b"a,b,c\n" + body))], "file_id long, file_name string, received_at timestamp, content binary")
+    found = inbox.raw_values(inbox.file_records(inbox.with_encoding(files), 1 << 20))
+    assert found.count() == rows
+    assert found.where(F.expr("values['b'] = concat('line one\nof ', values['a']) AND record_no = values['a'] + 1")).count() == rows
