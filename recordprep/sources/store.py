@@ -1,18 +1,23 @@
 """Stage tables on shared storage.
 
 A stage table is a folder of snapshot sub-folders, each written by one Spark
-job: ``00001-replace``, ``00002-append`` and so on, ordered by number however
-long it grows.  A snapshot counts only
-once Spark has committed it (its ``_SUCCESS`` marker exists), so readers never
-see a partial write, and a replace becomes visible all at once: readers take
-the last committed replace and every committed append after it.  Earlier rows
-are never overwritten in place.
+job and named by number, mode and a unique mark: ``00001-replace-1f3a``,
+``00002-append-77c0`` and so on.  Two writers at once may take the same number,
+never the same folder.  A snapshot counts only once Spark has committed it (its
+``_SUCCESS`` marker exists), so readers never see a partial write, and a replace
+becomes visible all at once: readers take the last committed replace and every
+committed append after it.  Earlier rows are never overwritten in place.
+
+Many small appends are merged by ``compact``.  A merged snapshot stands in for
+exactly the snapshots that it lists, from the moment that list exists.
 """
 
 from __future__ import annotations
 
 import gc
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from recordprep.session import scratch_dir
 
-_SNAPSHOT = re.compile(r"^(\d{5,})-(replace|append)$")
+_SNAPSHOT = re.compile(r"^(\d{5,})-(replace|append|merged)(?:-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,6 +44,37 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in the folder ``path`` (none when it does not exist);
+    names that begin with a dot are still being written."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
+    return sorted(n for n in names if not n.startswith("."))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see only when it is whole."""
+    folder, _, name = path.rpartition("/")
+    fs, hidden = _fs(spark, f"{folder}/.{name}")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(hidden, _fs(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
@@ -57,35 +93,56 @@ class StageTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _snapshots(self) -> list[tuple[int, str, str]]:
-        out = []
+    def snapshots(self) -> list[str]:
+        """Names of the snapshots that hold the visible rows, unmerged."""
+        found = []
         for name in list_dirs(self.spark, self.path):
             m = _SNAPSHOT.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), m.group(2), name))
-        return sorted(out)
+            if m and m.group(2) != "merged" and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append((int(m.group(1)), m.group(2), name))
+        found.sort()
+        start = max((i for i, (_, mode, _) in enumerate(found) if mode == "replace"), default=0)
+        return [name for _, _, name in found[start:]]
 
     def _visible(self) -> list[str]:
-        snaps = self._snapshots()
-        start = 0
-        for i, (_, mode, _) in enumerate(snaps):
-            if mode == "replace":
-                start = i
-        return [f"{self.path}/{name}" for _, _, name in snaps[start:]]
-
-    def _next_number(self) -> int:
+        names = self.snapshots()
+        for merged in sorted(list_files(self.spark, f"{self.path}/_merged")):
+            covered = set(json.loads(read_text(self.spark, f"{self.path}/_merged/{merged}")))
+            if covered <= set(names):  # otherwise a replace has hidden them
+                names = [merged, *[n for n in names if n not in covered]]
+        return [f"{self.path}/{name}" for name in names]
+
+    def new_snapshot(self, mode: str) -> str:
+        """Path of a snapshot still to be written, after all others."""
         numbers = [int(m.group(1)) for n in list_dirs(self.spark, self.path) if (m := _SNAPSHOT.match(n))]
-        return max(numbers, default=0) + 1
+        return f"{self.path}/{max(numbers, default=0) + 1:05d}-{mode}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, mode: str = "append") -> str:
         """Write ``df`` as a new snapshot (Snappy Parquet); returns its path.
         ``mode`` is 'append' or 'replace'."""
         if mode not in ("append", "replace"):
             raise ValueError(f"unknown mode {mode!r}")
-        target = f"{self.path}/{self._next_number():05d}-{mode}"
+        target = self.new_snapshot(mode)
         df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
         return target
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, least: int = 2) -> bool:
+        """Merge the visible snapshots into one, if there are at least ``least``.
+
+        ``reduce`` may drop rows that readers no longer need, such as outdated
+        states of a group.  Readers see the old snapshots until the merged one is
+        whole; those stay in place, so queries already planned go on.  Snapshots
+        that other writers add meanwhile stay visible.  Returns whether it merged."""
+        covered = self._visible()
+        if len(covered) < least:
+            return False
+        rows = self.spark.read.schema(self.schema).parquet(*covered) if self.schema else self.spark.read.parquet(*covered)
+        target = self.new_snapshot("merged")
+        (reduce(rows) if reduce else rows).write.mode("errorifexists").option("compression", "snappy").parquet(target)
+        names = json.dumps([path.rpartition("/")[2] for path in covered])
+        write_text(self.spark, f"{self.path}/_merged/{target.rpartition('/')[2]}", names)
+        return True
+
     def is_empty(self) -> bool:
         return not self._visible()
 

@@ -25,6 +25,8 @@ from recordprep.sources.tables import read_table, table_path
 
 SOURCE = list(profile.SOURCE_COLUMNS)
 DEFAULT_RUN_INSTANT = datetime(2026, 7, 1)
+# Snapshots of a streamed table from which a run merges them.
+MANY_SNAPSHOTS = 16
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
@@ -123,9 +125,12 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late_rows")
     )
     _run(agg.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")
-    per_file = table.read().groupBy("day_start", "file_id").agg(
-        F.max("n_rows").alias("n_rows"), F.max("n_late_rows").alias("n_late_rows"))
-    return per_file.groupBy("day_start").agg(
+
+    def latest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("day_start", "file_id").agg(F.max("n_rows").alias("n_rows"), F.max("n_late_rows").alias("n_late_rows"))
+
+    table.compact(latest, MANY_SNAPSHOTS)
+    return latest(table.read()).groupBy("day_start").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.sum("n_late_rows").cast("bigint").alias("n_late_rows"),
@@ -144,5 +149,9 @@ def streaming_current_state(spark: SparkSession, tables_dir: str, root: str | No
     rows = rows.withColumn("building_id", building_id(F.col("identifiant_batiment"))).where(F.col("building_id").isNotNull())
     state = rows.groupBy("building_id").agg(F.max(F.struct("exported_at", "file_id", "line_no", "record_hash")).alias("latest"))
     _run(state.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")
-    current = table.read().groupBy("building_id").agg(F.max("latest").alias("latest"))
-    return current.select("building_id", "latest.file_id", "latest.line_no", "latest.exported_at", "latest.record_hash")
+
+    def current(states: DataFrame) -> DataFrame:
+        return states.groupBy("building_id").agg(F.max("latest").alias("latest"))
+
+    table.compact(current, MANY_SNAPSHOTS)
+    return current(table.read()).select("building_id", "latest.file_id", "latest.line_no", "latest.exported_at", "latest.record_hash")

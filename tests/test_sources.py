@@ -8,8 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from recordprep.sources import inbox, ranges
+from recordprep.sources.hashes import HashHistory
 from recordprep.sources.store import StageTable, exists, workspace
 from recordprep.sources.tables import Tables
+from tests.util import multiset
 
 
 def test_row_tables_are_dealt_out_only_on_request(spark, sf001):
@@ -95,3 +97,57 @@ def test_a_large_file_is_parsed(spark):
     found = inbox.raw_values(inbox.file_records(inbox.with_encoding(files), 1 << 20))
     assert found.count() == rows
     assert found.where(F.expr("values['b'] = concat('line one\nof ', values['a']) AND record_no = values['a'] + 1")).count() == rows
+
+
+def test_compaction_changes_nothing_for_readers(spark):
+    table = StageTable(spark, tempfile.mkdtemp(prefix="recordprep-test-"))
+    values = lambda df: sorted(r.id for r in df.collect())
+    table.write(spark.range(100))
+    table.write(spark.range(0, 5), "replace")
+    table.write(spark.range(5, 9))
+    before = table.read()
+
+    def meanwhile(rows):
+        assert values(table.read()) == list(range(9))
+        table.write(spark.range(9, 12))  # another writer, after the merge began
+        return rows
+
+    assert table.compact(meanwhile)
+    assert values(before) == list(range(9)) and values(table.read()) == list(range(12))
+    assert len(table._visible()) == 2
+    assert table.compact() and values(table.read()) == list(range(12)) and len(table._visible()) == 1
+    assert not table.compact()
+    table.write(spark.range(3), "replace")
+    assert values(table.read()) == [0, 1, 2]
+
+
+def test_two_writers_at_once_lose_nothing(spark, monkeypatch):
+    from recordprep.plans import load
+
+    table = StageTable(spark, tempfile.mkdtemp(prefix="recordprep-test-"))
+    other, taken = StageTable(spark, table.path), table.new_snapshot("append")
+    number = taken.rpartition("/")[2][:5]
+    load.stage_write(spark, other, spark.range(3), None, "test")
+    monkeypatch.setattr(table, "new_snapshot", lambda mode: taken)  # chosen before the other committed
+    load.stage_write(spark, table, spark.range(3, 6), None, "test")
+    assert [name[:5] for name in table.snapshots()] == [number] * 2
+    assert sorted(r.id for r in table.read().collect()) == list(range(6))
+
+
+def test_new_rows_do_not_shuffle_the_history(spark, sf0001):
+    from recordprep.operators.incremental import new_rows
+    from recordprep.plans import jobs, upkeep
+
+    root = tempfile.mkdtemp(prefix="recordprep-test-")
+    first = upkeep.daily_incremental_load(spark, sf0001, root)
+    assert multiset(first.collect()) == multiset(jobs.incremental_new_rows(spark, sf0001).collect())
+    assert upkeep.daily_incremental_load(spark, sf0001, root).count() == 0
+    history = HashHistory(spark, f"{root}/history", buckets=7)
+    assert history.buckets == 200
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = new_rows(first, history.hashes())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Bucketed: true" in plan.split("Exchange hashpartitioning")[1]
