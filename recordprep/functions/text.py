@@ -10,6 +10,8 @@ from __future__ import annotations
 import html
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -77,6 +79,18 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+# --- accents -----------------------------------------------------------------
+
+@F.arrow_udf(StringType())
+def _decomposed(text: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(text, form="NFD")
+
+
+def without_accents(text: Column) -> Column:
+    """The text in canonical decomposition, combining marks removed."""
+    return F.regexp_replace(_decomposed(text), r"\p{M}+", "")
+
+
 # --- encoding repair ---------------------------------------------------------
 
 def _cp1252_table() -> tuple[str, str]:

@@ -5,15 +5,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from recordprep import profile
 from recordprep.functions.entities import extract_entities
 from recordprep.functions.normalize import format_address, unicode_trim
+from recordprep.functions.text import without_accents
 from recordprep.operators.common import building_id
 from recordprep.sources.store import materialize
 
@@ -69,15 +67,9 @@ def withdrawals(curated: DataFrame, rows: DataFrame, files: DataFrame, since: da
     return active.join(exported, "_id", "left").where(gone).drop("_id")
 
 
-@F.arrow_udf(StringType())
-def _decomposed(text: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(text, form="NFD")
-
-
 def search_terms(text: Column) -> Column:
     """Lower-case runs of letters and digits, without accents."""
-    plain = F.regexp_replace(_decomposed(F.lower(text)), r"\p{M}+", "")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(without_accents(F.lower(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def keyword_index(curated: DataFrame) -> DataFrame:

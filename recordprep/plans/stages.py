@@ -123,13 +123,3 @@ def enrich(normalized: DataFrame, run_instant: datetime, version: str = profile.
         F.lit(version).alias("pipeline_version"),
         *keep,
     )
-
-
-def enrich_all(rows: DataFrame, files: DataFrame, vocabulary: DataFrame, run_instant: datetime,
-               version: str = profile.DEFAULT_VERSION, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean, normalize and enrich raw rows in one plan, keeping only rows
-    that no stage rejects."""
-    kept_clean = clean(rows).where(F.col("status") == "kept")
-    kept_norm = normalize(kept_clean, files, vocabulary).where(F.col("status") == "kept")
-    return enrich(kept_norm, run_instant, version, keep)
-

@@ -65,27 +65,3 @@ RAW_PRESENT = (
 CLEAN_REQUIRED = ("identifiant_batiment", "nom_historique", "voie", "arrondissement")
 
 DEFAULT_VERSION = "0.1.0"
-
-# The 19 boroughs of Montreal, the default vocabulary when no borough table is
-# given.  The en dash is U+2013 and the apostrophe is straight.
-MONTREAL_BOROUGHS = (
-    "Ahuntsic-Cartierville",
-    "Anjou",
-    "Côte-des-Neiges–Notre-Dame-de-Grâce",
-    "Lachine",
-    "LaSalle",
-    "Le Plateau-Mont-Royal",
-    "Le Sud-Ouest",
-    "L'Île-Bizard–Sainte-Geneviève",
-    "Mercier–Hochelaga-Maisonneuve",
-    "Montréal-Nord",
-    "Outremont",
-    "Pierrefonds-Roxboro",
-    "Rivière-des-Prairies–Pointe-aux-Trembles",
-    "Rosemont–La Petite-Patrie",
-    "Saint-Laurent",
-    "Saint-Léonard",
-    "Verdun",
-    "Ville-Marie",
-    "Villeray–Saint-Michel–Parc-Extension",
-)
