@@ -197,10 +197,22 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     return rows.select("doc_id", "n_words", "matches")
 
 
+def _longest(matches: list[dict]) -> int:
+    """Words of the longest stretch whose windows all stand in one item."""
+    best, runs = 0, {}
+    for match in sorted(matches, key=lambda m: m["start"]):
+        for item in match["items"]:
+            last, words = runs.get(item, (-2, 0))
+            words = words + 1 if match["start"] == last + 1 else max(words if match["start"] == last else 0, match["length"])
+            runs[item] = match["start"], words
+            best = max(best, words)
+    return best
+
+
 def report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_hit (words inside a match), n_items and
     item_ids (items with a match, sorted as text), longest_match (words of the
-    longest verbatim passage) and contaminated."""
+    longest stretch found in one item) and contaminated."""
     found = find_matches(docs, items, window)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -208,16 +220,12 @@ def report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame
         for batch in batches:
             hits, longest, ids = [], [], []
             for matches in batch.column(2).to_pylist():
-                total = best = 0
-                begin = end = -1
+                total = end = 0
                 for start, stop in sorted((m["start"], m["start"] + m["length"]) for m in matches):
-                    if start > end:
-                        begin, end = start, start
-                    total += max(stop - end, 0)
+                    total += max(stop - max(start, end), 0)
                     end = max(end, stop)
-                    best = max(best, end - begin)
                 hits.append(total)
-                longest.append(best)
+                longest.append(_longest(matches))
                 ids.append(sorted({i for m in matches for i in m["items"]}))
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(hits, pa.int64()), pa.array(longest, pa.int64()), pa.array(ids, pa.list_(pa.string()))],

@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordprep.sources.store import materialize
+
 # How the vocabulary's texts were split before their bytes were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 1024
@@ -50,11 +52,28 @@ def encoded_lengths(docs: DataFrame, ranks: bytes) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long")
 
 
+def histogram(lengths: DataFrame) -> DataFrame:
+    """(n_tokens, n_docs) for each length that occurs."""
+    return lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def totals_at(lengths: DataFrame, limits: list[int]) -> DataFrame:
+    """context_limit, docs_cut, tokens_kept and tokens_lost for given limits,
+    whether or not a document has just that length."""
+    limit = F.explode(F.array(*map(F.lit, limits))).cast("long")
+    counts = histogram(lengths).select("*", limit.alias("context_limit"))
+    kept = F.least("n_tokens", "context_limit") * F.col("n_docs")
+    return counts.groupBy("context_limit").agg(
+        F.sum(F.when(F.col("n_tokens") > F.col("context_limit"), F.col("n_docs")).otherwise(0)).alias("docs_cut"),
+        F.sum(kept).alias("tokens_kept"), F.sum(F.col("n_tokens") * F.col("n_docs") - kept).alias("tokens_lost"),
+    )
+
+
 def context_totals(lengths: DataFrame) -> DataFrame:
     """One row for each length that occurs in ``n_tokens``, as context limit:
     n_docs of just this length, docs_cut (longer ones), tokens_kept after
     truncation, tokens_lost by it, and share_fitting."""
-    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    counts = materialize(histogram(lengths), "length-histogram")  # read twice, encoded once
     counts = counts.withColumns({"_block": F.floor(F.col("n_tokens") / _BLOCK), "_tokens": F.col("n_docs") * F.col("n_tokens")})
     longer = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = counts.groupBy("_block").agg(F.sum("n_docs").alias("_d"), F.sum("_tokens").alias("_t"))

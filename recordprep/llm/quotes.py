@@ -131,8 +131,10 @@ def _link(messages: DataFrame) -> DataFrame:
     text = F.array_join(F.array_sort(F.collect_set("text")), "\n").alias("text")
     whole = materialize(messages.groupBy("conv_id", "turn").agg(F.min("role").alias("role"), text), "messages")
     parts = materialize(split_units(whole), "passages")
-    original = parts.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("_original"))
-    found = parts.where("level > 0").join(original, ["conv_id", "hash"]).where("_original < turn")
+    # The latest earlier message that holds the same words as its own.
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    original = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
+    found = parts.withColumn("_original", original).where("level > 0 AND _original IS NOT NULL")
     found = found.groupBy("conv_id", "turn").agg(
         F.collect_list(F.struct("no", "first", "end")).alias("found"), F.count_distinct("no").alias("n_quotes"),
         F.max(F.struct(-F.col("level"), F.col("_original").alias("turn")))["turn"].alias("reply_to"),

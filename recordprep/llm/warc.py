@@ -159,9 +159,10 @@ def resolve_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
         "payload_digest", "page_id", "record_type"
     )
     original = headers.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("page_id").alias("_original"))
-    revisits = headers.join(original, "payload_digest").where("page_id <> _original").select("page_id", "_original").distinct()
+    revisits = headers.join(original, "payload_digest").where("page_id <> _original").select("page_id", "payload_digest", "_original").distinct()
     revisit = F.col("_original").isNotNull()
-    return records.join(revisits, "page_id", "left").select(
+    # A page crawled twice may have brought two payloads.
+    return records.join(revisits, ["page_id", "payload_digest"], "left").select(
         F.when(revisit, "revisit").otherwise(F.col("record_type")).alias("record_type"), "page_id", "url", "payload_digest",
         "payload_bytes", F.coalesce("_original", "refers_to").alias("refers_to"), F.when(~revisit, F.col("payload")).alias("payload"),
     )

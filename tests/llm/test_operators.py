@@ -170,6 +170,15 @@ def test_benchmark_passages(spark, docs, none, texts):
     assert decontaminate.report(none, table).count() == 0
 
 
+def test_the_longest_match_lies_in_one_item(spark):
+    words = [f"w{i}" for i in range(40)]
+    items = [(1, " ".join(words[:10])), (2, " ".join(words[10:20])), (3, " ".join(words[25:38]))]
+    docs = [(1, " ".join(words[:20])), (2, " ".join(words)), (3, "other")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.report(spark.createDataFrame(docs, "doc_id long, text string"), table).collect()
+    assert {r.doc_id: (r.n_hit, r.longest_match) for r in got} == {1: (20, 10), 2: (33, 13), 3: (0, 0)}
+
+
 def test_benchmark_windows_are_built_by_tasks_in_parts(spark, docs, texts, monkeypatch):
     table = spark.createDataFrame([(i, " ".join((texts[i] or "").split()[:12])) for i in range(4)], "item_id long, text string")
     whole = {tuple(r) for r in decontaminate.report(docs, table).select("doc_id", "n_hit", "n_items").collect()}
@@ -244,6 +253,10 @@ def test_context_totals(spark, docs, none):
         assert r.tokens_kept == sum(min(s, r.context_limit) for s in sizes)
         assert r.tokens_kept + r.tokens_lost == sum(sizes)
         assert r.docs_cut == sum(s > r.context_limit for s in sizes)
+    limits = [1, 7, 4000, 10**6]
+    at = {r.context_limit: (r.docs_cut, r.tokens_kept, r.tokens_lost) for r in lengths.totals_at(more, limits).collect()}
+    kept = {m: sum(min(s, m) for s in sizes) for m in limits}
+    assert at == {m: (sum(s > m for s in sizes), kept[m], sum(sizes) - kept[m]) for m in limits}
     assert lengths.context_totals(lengths.encoded_lengths(none, tokenizer("byte_bpe_50k.tiktoken"))).count() == 0
 
 
@@ -275,6 +288,14 @@ def test_partial_and_interleaved_quotes_are_linked(spark):
     }
 
 
+def test_a_quote_links_to_the_latest_message_with_its_words(spark):
+    # Invented chat turns.
+    rows = [(1, 1, "a", "Yes, sure."), (1, 2, "b", "Really?"), (1, 3, "c", "Yes, sure."), (1, 4, "b", "> Yes, sure.\nGood."), (1, 5, "a", "Yes, sure.")]
+    got = quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in got} == {1: None, 2: None, 3: None, 4: 3, 5: None}
+    assert quotes.link_quotes(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_messages_without_a_place_stay_apart(spark):
     # Invented chat turns.
     rows = [(None, 0, "a", "One."), (None, 0, "b", "Two."), (None, 0, "b", "Two."), (5, None, "a", "Three."), (5, None, "a", "> Four."), (None, None, "a", None)]
@@ -345,3 +366,15 @@ def test_archives_keep_payloads_and_resolve_revisits(spark):
     for i, r in again.items():
         data = (html[i] or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+
+
+def test_a_page_crawled_twice_keeps_both_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "copied"), (1, "u", "its own"), (2, "v", "copied")], "page_id long, url string, html string")
+    path = scratch_dir(spark, "archive")
+    warc.write_archives(warc.resolve_revisits(warc.from_pages(pages)), path)
+    got = warc.read_archives(spark, path).collect()
+    assert sorted((r.page_id, r.record_type, bytes(r.payload)) for r in got) == [
+        (1, "response", b"its own"), (1, "revisit", b""), (2, "response", b"copied"),
+    ]
+    none = warc.resolve_revisits(warc.from_pages(pages.limit(0)))
+    assert none.count() == 0
