@@ -60,7 +60,7 @@ def histogram(lengths: DataFrame) -> DataFrame:
 def totals_at(lengths: DataFrame, limits: list[int]) -> DataFrame:
     """context_limit, docs_cut, tokens_kept and tokens_lost for given limits,
     whether or not a document has just that length."""
-    limit = F.explode(F.array(*map(F.lit, limits))).cast("long")
+    limit = F.explode(F.array(*map(F.lit, limits)).cast("array<long>"))
     counts = histogram(lengths).select("*", limit.alias("context_limit"))
     kept = F.least("n_tokens", "context_limit") * F.col("n_docs")
     return counts.groupBy("context_limit").agg(
