@@ -31,10 +31,18 @@ def local_session(app: str = "recordprep", cores: str = "*", shuffle_partitions:
     return spark
 
 
+def exact_unions(spark: SparkSession) -> None:
+    """Keep Spark from taking a union of equally partitioned inputs as
+    partitioned.  With adaptive execution it joins partitions of different keys
+    (seen in 4.1.2), and aggregates after the union come out wrong."""
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def configure(spark: SparkSession) -> None:
     """Session settings every job relies on: UTC instants, and a checkpoint
     folder (kept when the cluster names one, created only when unset)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    exact_unions(spark)
     checkpoint_root(spark)
 
 

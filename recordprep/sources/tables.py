@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordprep.session import exact_unions
+
 # Tables with one row per exported line, stored fingerprint, published record
 # or received file: they grow with the register and carry the row-wise work.
 ROW_TABLES = frozenset({"building_export_rows", "ingested_records", "curated_buildings", "inbox_files"})
@@ -24,6 +26,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int
     ``partitions`` deals the rows out anew.  That is worth its shuffle where a
     table lies in one file with one row group, which a single task would read
     and process; tables of many files need none."""
+    exact_unions(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.repartition(partitions) if partitions else df
 
