@@ -8,9 +8,10 @@ once and never ships rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordprep import profile
@@ -55,6 +56,25 @@ def failure_counts(df: DataFrame, rules: list[Rule]) -> dict[str, int]:
     return {f"{r.column_name}:{r.rule}": int(row[f"r{i}"]) for i, r in enumerate(rules)}
 
 
+def watched(df: DataFrame, rules: list[Rule], contract: str, only: Column | None = None) -> tuple[DataFrame, Callable[[], None]]:
+    """``df``, and a gate to call once it has been written: it raises
+    ``ContractViolation`` when a row (``only`` those so marked) failed a rule.
+
+    Failures are counted while the rows are written, so nothing is read again."""
+    if not rules:
+        return df, lambda: None
+    seen = Observation()
+    fails = [r.fails if only is None else r.fails & only for r in rules]
+
+    def check() -> None:
+        counts = seen.get
+        bad = {f"{r.column_name}:{r.rule}": n for i, r in enumerate(rules) if (n := counts.get(f"r{i}"))}
+        if bad:
+            raise ContractViolation(f"{contract}: {bad}")
+
+    return df.observe(seen, *[F.count_if(f).alias(f"r{i}") for i, f in enumerate(fails)]), check
+
+
 def gate(df: DataFrame, rules: list[Rule], contract: str) -> None:
     """Raise ``ContractViolation`` when any row fails any rule."""
     bad = {k: v for k, v in failure_counts(df, rules).items() if v}

@@ -40,7 +40,7 @@ from recordprep.plans import load, stages
 from recordprep.session import scratch_dir
 from recordprep.sources import inbox as ib
 from recordprep.sources import store
-from recordprep.sources.store import materialize
+from recordprep.sources.store import materialize, workspace
 from recordprep.sources.tables import Tables
 
 # Run instant used when a job is not given one, so that re-runs are
@@ -348,9 +348,8 @@ def reject_unknown_borough(spark: SparkSession, tables_dir: str, root: str | Non
     """Tolerant borough match; kept and rejected rows are written apart."""
     t = _t(spark, tables_dir)
     split = split_by_borough(t.building_export_rows.select(*KEYS, "arrondissement"), t.district_names)
-    split = split.withColumn("reasons", F.when(F.col("status") == "rejected", F.array(F.lit("unknown_borough"))))
-    written = load.write_split(spark, root or scratch_dir(spark, "boroughs"), "boroughs", split, None, "boroughs")
-    return written.select(*KEYS, "arrondissement", "district_id", "status")
+    written = load.write_split(spark, root or scratch_dir(spark, "boroughs"), "boroughs", stages.with_reasons(split), None, "boroughs")
+    return written[0].unionByName(written[1]).select(*KEYS, "arrondissement", "district_id", "status")
 
 
 def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -388,7 +387,7 @@ def stage_clean(spark: SparkSession, tables_dir: str, root: str | None = None) -
     clean gate, rejected rows to the rejects table with reasons."""
     cleaned = stages.clean(_t(spark, tables_dir).building_export_rows).select(*CLEAN_COLUMNS)
     written = load.write_split(spark, root or scratch_dir(spark, "clean"), "clean", cleaned, contracts.clean_rules(), "clean")
-    return written.select(*CLEAN_COLUMNS)
+    return written[0].unionByName(written[1]).select(*CLEAN_COLUMNS)
 
 
 def contract_clean(spark: SparkSession, tables_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
@@ -435,12 +434,12 @@ def stage_normalize(spark: SparkSession, tables_dir: str, root: str | None = Non
     its gate, unknown boroughs to rejects; the quality report is stored."""
     t = _t(spark, tables_dir)
     root = root or scratch_dir(spark, "normalize")
-    kept = _clean_kept(t)
-    store.StageTable(spark, f"{root}/quality_report").write(quality_report(kept, t.export_files, t.district_names))
-    norm = stages.normalize(kept, t.export_files, t.district_names)
-    norm = norm.withColumn("reasons", F.when(F.col("status") == "rejected", F.array(F.lit("unknown_borough"))))
-    written = load.write_split(spark, root, "normalized", norm, contracts.normalized_rules(), "normalized")
-    return written.select(*stages.NORMALIZED_COLUMNS)
+    with workspace(spark) as keep:
+        kept = keep(_clean_kept(t), "cleaned-rows")
+        store.StageTable(spark, f"{root}/quality_report").write(quality_report(kept, t.export_files, t.district_names))
+        norm = stages.with_reasons(stages.normalize(kept, t.export_files, t.district_names))
+        written = load.write_split(spark, root, "normalized", norm, contracts.normalized_rules(), "normalized")
+    return written[0].unionByName(written[1]).select(*stages.NORMALIZED_COLUMNS)
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,10 +513,11 @@ def merge_into_curated(spark: SparkSession, tables_dir: str, run_instant: dateti
     """Upsert the latest record of each building into the published table;
     the new table replaces the old one atomically, with counts stored."""
     t = _t(spark, tables_dir)
-    records = stages.enrich(
-        stages.normalize(_clean_kept(t), t.export_files, t.district_names).where(F.col("status") == "kept"),
-        run_instant, keep=("file_id", "line_no"),
-    )
+    # Each building's latest kept row first, so that no other summary is cleaned.
+    dated = _normalized_kept(t).join(t.export_files.select("file_id", "exported_at"), "file_id", "left")
+    last = dated.groupBy("identifiant_batiment").agg(F.max(F.struct("exported_at", *KEYS)).alias("last")).select("last.file_id", "last.line_no")
+    cleaned = stages.clean(t.building_export_rows.join(last, KEYS, "left_semi"))
+    records = stages.enrich(stages.normalize(cleaned, t.export_files, t.district_names), run_instant, keep=("file_id", "line_no"))
     records = records.where(F.col("id").isNotNull() & (F.col("id") != profile.PLACEHOLDER_ID))
     records = records.join(t.export_files.select("file_id", "exported_at"), "file_id", "left")
     payload = ["nom_historique", "typologie", "adresse", "arrondissement", "latitude", "longitude",

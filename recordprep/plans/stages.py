@@ -89,6 +89,11 @@ def normalize(cleaned: DataFrame, files: DataFrame, vocabulary: DataFrame) -> Da
     return split_by_borough(df, vocabulary)
 
 
+def with_reasons(normalized: DataFrame) -> DataFrame:
+    """``normalized`` with the ``reasons`` for which rows were rejected."""
+    return normalized.withColumn("reasons", F.when(F.col("status") == "rejected", F.array(F.lit("unknown_borough"))))
+
+
 NORMALIZED_COLUMNS = [
     "file_id", "line_no", "identifiant_batiment", "nom_historique", "typologie", "no_civique",
     "civique_max", "type_de_voie", "voie", "est_ouest", "arrondissement", "debut_des_travaux",

@@ -126,6 +126,22 @@ class StageTable:
         df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
         return target
 
+    def adopt(self, folder: str, schema: StructType) -> DataFrame:
+        """Make a folder of Parquet files that the caller has just written a new
+        snapshot, without copying it.  Without such a folder there were no rows,
+        and the snapshot is empty.  Returns its rows."""
+        target = self.new_snapshot("append")
+        if exists(self.spark, folder):
+            fs, jfolder = _fs(self.spark, folder)
+            fs.mkdirs(_fs(self.spark, self.path)[1])
+            if not fs.rename(jfolder, _fs(self.spark, target)[1]):
+                raise OSError(f"could not commit {folder} to {target}")
+            if not exists(self.spark, f"{target}/_SUCCESS"):
+                write_text(self.spark, f"{target}/_SUCCESS", "")
+        else:
+            self.spark.createDataFrame([], schema).write.parquet(target)
+        return self.spark.read.schema(schema).parquet(target)
+
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None, least: int = 2) -> bool:
         """Merge the visible snapshots into one, if there are at least ``least``.
 
