@@ -263,11 +263,12 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         with workspace(docs.sparkSession) as keep_all:
             every = keep_all(_segments_of(texts), "segments")
-            again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+            # Stored, so that a join can split an anchor that very many segments have.
+            again = keep_all(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
             found = keep(every.join(again, "anchor"), "shared-segments")
         different = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"))
         different = keep(different, "different-segments")
-        kinds = different.groupBy("anchor").agg((F.count(F.lit(1)) > CROWDED).alias("crowded"))
+        kinds = keep(different.groupBy("anchor").agg((F.count(F.lit(1)) > CROWDED).alias("crowded")), "anchor-kinds")
         shared = different.join(kinds, "anchor")
         worded = keep(_with_words(texts, shared.select("anchor", "content", "first.*", "crowded")), "segment-words")
 
