@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 STRETCH = 1000
 GRAM = 64
 _BLOCK = 4 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**64, 256, dtype=np.uint64)
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all strings of ``length`` bytes, by doubling: the hash of a
     string is that of its first part times a power of the base, plus the rest."""
-    parts, size, power = _VALUES[data], 1, _BASE
+    parts, size = _VALUES[data], 1
     total, done = np.zeros(len(data) + 1, np.uint64), 0
     while done < length:
+        power = np.uint64(pow(_BASE, size, 1 << 64))
         if length & size:  # strings so far of ``done`` bytes, then ``size`` more
             keep = max(len(data) - done - size + 1, 0)
             total, done = total[:keep] * power + parts[done : done + keep], done + size
         parts = parts[:-size] * power + parts[size:] if len(parts) > size else parts[:0]
-        size, power = 2 * size, power * power
+        size *= 2
     return (total ^ (total >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
 
 

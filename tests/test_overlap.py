@@ -29,7 +29,7 @@ def plain(files: list[tuple]) -> set[tuple]:
 
 def test_blocks_change_nothing(monkeypatch):
     rng = np.random.default_rng(5)
-    a, b = rng.integers(0, 4, 20_000, dtype=np.uint8), rng.integers(0, 4, 20_000, dtype=np.uint8)
+    a, b = rng.integers(0, 4, 20_000, dtype=np.uint8), rng.integers(4, 8, 20_000, dtype=np.uint8)
     a[3000:9000], a[15_000:16_500] = b[8000:14_000], b[:1500]
     anchors, runs = overlap._anchors(a), overlap._repeated(a, b)
     assert runs.tolist() == [[3000, 9000], [15_000, 16_500]]
