@@ -6,6 +6,8 @@ from __future__ import annotations
 import collections
 import tempfile
 
+import pytest
+
 from recordprep.plans import jobs
 from recordprep.streaming import jobs as streaming
 
@@ -45,7 +47,9 @@ def test_landing_counts(spark, sf001):
     assert norm(got) == norm(expected)
 
 
-def test_streams_over_files_arriving_in_several_batches(spark, sf001):
+@pytest.mark.parametrize("many", [16, 2])
+def test_streams_over_files_arriving_in_several_batches(spark, sf001, monkeypatch, many):
+    monkeypatch.setattr(streaming, "MANY_SNAPSHOTS", many)
     rows = spark.read.parquet(f"{sf001}/building_export_rows.parquet")
     ids = sorted(r.file_id for r in rows.select("file_id").distinct().collect())
     landing = tempfile.mkdtemp(prefix="recordprep-landing-")
