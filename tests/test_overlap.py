@@ -55,3 +55,14 @@ def test_every_received_file_has_a_row(spark, folder):
     got = upkeep.received_file_overlap(spark, tables).collect()
     assert {r.file_id for r in got} == {r.file_id for r in read_table(spark, tables, "inbox_files").collect()}
     assert all(0 <= r.repeated_bytes <= r.size_bytes and (r.closest_file_id is None) == (r.repeated_bytes == 0) for r in got)
+
+
+def test_rows_stay_small_whatever_the_size_of_a_file():
+    """Made-up files: a repeated line, and random bytes shared in part."""
+    rng = np.random.default_rng(6)
+    lines, other = np.frombuffer(b"same line\n" * 60_000, np.uint8), rng.integers(0, 256, 300_000, dtype=np.uint8)
+    for data, most in ((lines, 250), (np.concatenate([other, lines]), 3500)):
+        found = list(overlap._surroundings(data, overlap._anchors(data)[1]))
+        assert 0 < len(found) < most
+        assert max(len(left) + len(right) for _, left, right, _ in found) <= 1000
+    assert overlap._repeated(np.concatenate([other, lines]), lines).tolist() == [[300_000, 900_000]]
