@@ -25,21 +25,27 @@ from recordprep.sources.tables import read_table, table_path
 
 SOURCE = list(profile.SOURCE_COLUMNS)
 DEFAULT_RUN_INSTANT = datetime(2026, 7, 1)
+# Bytes of files that a micro-batch takes, at least one file.
+BATCH_BYTES = 512 << 20
 # Snapshots of a streamed table from which a run merges them.
 MANY_SNAPSHOTS = 16
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 files_per_batch: int = 1, landing_dir: str | None = None) -> DataFrame:
+                 batch_bytes: int | None = None, landing_dir: str | None = None) -> DataFrame:
     """A stream of the Parquet files of table ``name`` in ``tables_dir`` (one
     file, or a folder of part files) as they appear, or of every Parquet file arriving in ``landing_dir`` when
-    given; ``files_per_batch`` files per micro-batch."""
+    given.
+
+    A micro-batch takes about ``batch_bytes`` (by default ``BATCH_BYTES``) of files.
+    Each one costs a fixed time for its plan, its checkpoint and its snapshot, so
+    their number follows the amount of data, not how many files it came in."""
     folder = landing_dir or (table_path(tables_dir, name) if store.is_dir(spark, table_path(tables_dir, name)) else None)
     glob = "*.parquet" if folder else f"{name}.parquet"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
         .parquet(folder or tables_dir)
     )
 

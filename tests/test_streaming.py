@@ -74,3 +74,14 @@ def test_streams_over_files_arriving_in_several_batches(spark, sf001, monkeypatc
                                                 landing_dir=flat)
     single = streaming.streaming_landing_counts(spark, sf001, root=tempfile.mkdtemp(prefix="recordprep-stream-"))
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, single.collect()))
+
+
+@pytest.mark.parametrize("size, batches", [(1 << 30, 1), (1, 4)])
+def test_batches_follow_the_amount_of_data(spark, sf0001, monkeypatch, size, batches):
+    monkeypatch.setattr(streaming, "BATCH_BYTES", size)
+    landing, root = (tempfile.mkdtemp(prefix="recordprep-stream-") for _ in range(2))
+    rows = spark.read.parquet(f"{sf0001}/building_export_rows.parquet")
+    rows.repartition(4).write.mode("append").parquet(landing)
+    counts = streaming.streaming_landing_counts(spark, sf0001, root=root, landing_dir=landing)
+    assert sum(r.n_rows for r in counts.collect()) == rows.count()
+    assert len(streaming.store.StageTable(spark, f"{root}/day_file_counts").snapshots()) == batches
