@@ -50,6 +50,7 @@ def test_landing_counts(spark, sf001):
 @pytest.mark.parametrize("many", [16, 2])
 def test_streams_over_files_arriving_in_several_batches(spark, sf001, monkeypatch, many):
     monkeypatch.setattr(streaming, "MANY_SNAPSHOTS", many)
+    monkeypatch.setattr(streaming, "BATCH_BYTES", 1)  # one file in each batch
     rows = spark.read.parquet(f"{sf001}/building_export_rows.parquet")
     ids = sorted(r.file_id for r in rows.select("file_id").distinct().collect())
     landing = tempfile.mkdtemp(prefix="recordprep-landing-")
