@@ -7,9 +7,10 @@ excluded.  The trie compiles into a table of log-probabilities and next states,
 so a text is scored by one table step per byte; long texts are cut into pieces
 that start with the few bytes of context they need.
 
-Contexts are counted over all training texts.  The trie holds the
-``CONTEXTS`` most frequent of them, so the size of the model does not depend on
-the corpus.
+Contexts are counted over all training texts, and all of them count.  The table
+that every task gets covers the ``CONTEXTS`` most frequent.  A byte after any other
+context is looked up by itself: the most common of these in the task, the others in
+a join with the log-probability of every run of bytes that the documents have.
 
 A unigram baseline over words (one added to each count) comes with every
 score.  The most common words' counts are looked up in the tasks, the others
@@ -29,7 +30,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordprep.llm import rolling
@@ -38,14 +39,15 @@ from recordprep.sources.store import materialize
 ORDER = 6
 CONTEXTS = 1 << 16
 COMMON_WORDS = 1 << 20  # words at most whose counts every task receives
+COMMON_GRAMS = 1 << 21  # runs of bytes at most whose log-probabilities every task receives
 _BEFORE, _END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 _STRIDE = 256
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+def _most_frequent(counts: DataFrame, most: int, n: str = "n") -> DataFrame:
     """The rows with the largest ``n``, at most ``most`` of them: a histogram
     of the counts' magnitudes tells from which one on they fit."""
-    magnitude = F.floor(8 * F.log2("n"))
+    magnitude = F.floor(8 * F.log2(n))
     held, least = 0, None
     for m, rows in counts.groupBy(magnitude.alias("m")).count().orderBy(F.desc("m")).collect():
         held += rows
@@ -70,39 +72,87 @@ def _framed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, first
 
 
-def count_contexts(texts: DataFrame) -> DataFrame:
-    """(gram, n): how often each run of ``ORDER`` + 1 bytes ends at a byte of
-    a text, with the last byte lowest in the number."""
+def _grams(framed: np.ndarray) -> np.ndarray:
+    """Each run of ``ORDER`` + 1 bytes as a number, its last byte lowest."""
+    gram = np.zeros(len(framed) - ORDER, np.int64)
+    for i in range(ORDER + 1):
+        gram <<= 8
+        gram |= framed[i : i + len(gram)]
+    return gram
+
+
+def count_contexts(texts: DataFrame, learned: Column | None = None) -> DataFrame:
+    """(gram, n, uses): how often each run of ``ORDER`` + 1 bytes ends at a byte
+    of a text that is ``learned`` (by default all are), and of any text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in rolling.blocks(batch.column(0)):
+            taught = batch.column(1).to_numpy(zero_copy_only=False)
+            for row, data, offsets in rolling.blocks(batch.column(0)):
                 framed, _ = _framed(rolling.lowered(data), offsets)
-                gram = np.zeros(len(framed) - ORDER, np.int64)
-                for i in range(ORDER + 1):
-                    gram = gram << 8 | framed[i : i + len(gram)]
+                gram = _grams(framed)
+                gram <<= 1  # the lowest bit tells learned texts from others
+                gram |= np.repeat(taught[row : row + len(offsets) - 1], np.diff(offsets) + ORDER + 1)[ORDER:]
                 gram, n = np.unique(gram[framed[ORDER:] != _BEFORE], return_counts=True)
-                yield pa.record_batch({"gram": gram, "n": n})
+                yield pa.record_batch({"gram": gram >> 1, "n": n * (gram & 1), "uses": n})
 
-    return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = texts.select("text", (F.lit(True) if learned is None else learned).alias("learned"))
+    return rows.mapInArrow(run, "gram long, n long, uses long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
-def train(texts: DataFrame) -> pa.Table:
+def count_levels(texts: DataFrame, learned: Column | None = None) -> list[DataFrame]:
+    """``count_contexts`` for every length of context, the empty one first."""
+    levels = [materialize(count_contexts(texts, learned), "byte-contexts")]
+    for size in range(ORDER, 0, -1):  # the counts of shorter contexts are sums of these
+        shorter = F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")
+        summed = levels[0].groupBy(shorter).agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+        levels.insert(0, materialize(summed, "byte-contexts"))
+    return levels
+
+
+def frequent_contexts(levels: list[DataFrame]) -> pa.Table:
     """The trie: (size, context, byte, n) for each context kept."""
-    level = materialize(count_contexts(texts), "byte-contexts")
     nodes = None
-    for size in range(ORDER, -1, -1):
-        own = level.select(
+    for size, level in enumerate(levels):
+        own = level.where("n > 0").select(
             F.lit(size).alias("size"), F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"), "n"
         )
         nodes = own if nodes is None else nodes.unionByName(own)
-        if size:  # the counts of shorter contexts are sums of these
-            shorter = F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")
-            level = materialize(level.groupBy(shorter).agg(F.sum("n").alias("n")), "byte-contexts")
     contexts = materialize(nodes.groupBy("size", "context").agg(F.sum("n").alias("n")), "contexts")
     return nodes.join(_most_frequent(contexts, CONTEXTS).drop("n"), ["size", "context"]).toArrow()
 
 
+def train(texts: DataFrame) -> pa.Table:
+    """The trie of the most frequent contexts of ``texts``."""
+    return frequent_contexts(count_levels(texts))
+
+
+def log_chances(levels: list[DataFrame]) -> DataFrame:
+    """(gram, uses, log): the log10 probability of the last byte of every gram
+    after the bytes before it, from all contexts.
+
+    A byte that its context has not seen gets the context's escape times its share
+    of what the next shorter context gives to such bytes."""
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    seen = F.col("n") > 0
+    below = None
+    for size, level in enumerate(levels):
+        if below is None:  # before any context all bytes are equally likely
+            cells = level.withColumns({"_n": F.lit(1), "_all": F.lit(255), "_log": F.lit(-float(np.log10(255)))})
+        else:
+            cells = level.withColumn("_shorter", F.col("gram").bitwiseAND((1 << 8 * size) - 1)).join(below, "_shorter")
+        cells = cells.withColumns({
+            "kinds": F.count_if(seen).over(context),
+            "total": F.sum("n").over(context),
+            "left": F.col("_all") - F.sum(F.when(seen, F.col("_n")).otherwise(0)).over(context),
+        }).withColumn("total", F.col("total") + F.col("kinds"))
+        escaped = F.log10(F.col("kinds") / F.col("total")) + F.log10(F.col("_all") / F.col("left")) + F.col("_log")
+        log = F.when(seen, F.log10(F.col("n") / F.col("total"))).when(F.col("kinds") > 0, escaped).otherwise(F.col("_log"))
+        cells = cells.select("gram", "n", "uses", "total", log.alias("log"))
+        below = cells.select(F.col("gram").alias("_shorter"), F.col("n").alias("_n"), F.col("total").alias("_all"), F.col("log").alias("_log"))
+    return cells.select("gram", "uses", "log")
+
+
 class Model:
     """Log-probabilities and next states for every context and byte."""
 
@@ -138,9 +188,13 @@ class Model:
                     if longer is not None:
                         self.next[i, self.column[b]] = longer
         self.log = np.log10(np.maximum(chance, 1e-300)).astype(np.float32)
+        # After a shorter context the corpus may have a longer one.
+        self.full = np.zeros(len(counts), bool)
+        self.full[: len(state)] = state >> 8 * ORDER == ORDER
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text with its end."""
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each text with its end, without the bytes whose
+        context is not held; the grams of these, and the text of each."""
         framed, first = _framed(data, offsets)
         length = np.diff(offsets) + 1
         pieces = -(-length // _STRIDE)
@@ -152,15 +206,20 @@ class Model:
         start, size, text = start[order], size[order], text[order]
         active = np.searchsorted(-size, -np.arange(_STRIDE), "left")
         state, total = np.zeros(len(start), np.int64), np.zeros(len(start))
+        unsettled = framed != _BEFORE
         columns, width = self.column[framed], self.log.shape[1]
         log, following = self.log.reshape(-1), self.next.reshape(-1)
         for i in range(-ORDER, _STRIDE):
             rows = active[i] if i >= 0 else len(start)
             cell = state[:rows] * width + columns[start[:rows] + i]
             if i >= 0:
-                total[:rows] += log[cell]
+                full = self.full[state[:rows]]
+                total[:rows] += log[cell] * full
+                unsettled[start[:rows] + i] = ~full
             state[:rows] = following[cell]
-        return np.bincount(text, weights=total, minlength=len(length))
+        at = np.flatnonzero(unsettled[ORDER:])
+        totals = np.bincount(text, weights=total, minlength=len(length))
+        return totals, _grams(framed)[at], np.searchsorted(first, at + ORDER, "right") - 1
 
 
 # ------------------------------------------------------------ word baseline
@@ -183,6 +242,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the sorted ``known`` each value is, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+    return at, known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+
+
+def _lists(values: np.ndarray, text: np.ndarray, n: int) -> pa.ListArray:
+    """The values of each of ``n`` texts; ``text`` is in order."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]), pa.int32()), pa.array(values))
+
+
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known (tokens that the
     training texts have), train_tokens, base_score and score.
@@ -196,18 +266,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, kinds = words + texts, distinct + (texts > 0)
     spark = docs.sparkSession
     common = _most_frequent(counts, COMMON_WORDS).orderBy("word").toArrow()
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy(), Model(train(training))))
+    levels = count_levels(rows, ~F.col("held_out"))
+    chances = materialize(log_chances(levels), "byte-chances")
+    grams = _most_frequent(chances, COMMON_GRAMS, "uses").select("gram", F.col("log").cast("float")).orderBy("gram").toArrow()
+    shared = spark.sparkContext.broadcast((
+        common["word"].to_numpy(), common["n"].to_numpy(), grams["gram"].to_numpy(), grams["log"].to_numpy(), Model(frequent_contexts(levels)),
+    ))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_n, model = shared.value
+        known, known_n, grams, logs, model = shared.value
         number = count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for row, data, offsets in rolling.blocks(batch.column(1)):
                 data, n = rolling.lowered(data), len(offsets) - 1
                 word, text = _word_hashes(data, offsets)
-                at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-                hit = known[at] == word if len(known) else np.zeros(len(word), bool)
-                rest = np.bincount(text[~hit], minlength=n)
+                at, hit = _find(known, word)
+                score, gram, of = model.score(data, offsets)
+                gram, place = np.unique(gram, return_inverse=True)
+                there, held = _find(grams, gram)
+                found = held[place]
+                score += np.bincount(of[found], weights=logs[there[place[found]]], minlength=n)
                 yield pa.record_batch({
                     "row": pa.array([next(number) for _ in range(n)], pa.int64()),
                     "doc_id": batch.column(0)[row : row + n],
@@ -215,20 +293,22 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                     "n_tokens": np.bincount(text, minlength=n) + 1,
                     "n_known": np.bincount(text[hit], minlength=n) + int(texts > 0),
                     "logs": np.bincount(text[hit], weights=np.log10(known_n[at[hit]] + 1.0), minlength=n) + np.log10(texts + 1),
-                    "rare": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rest)]), pa.int32()), pa.array(word[~hit])),
-                    "score": model.score(data, offsets),
+                    "rare": _lists(word[~hit], text[~hit], n),
+                    "grams": _lists(gram[place[~found]], of[~found], n),
+                    "score": score,
                 })
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     scored = materialize(rows.mapInArrow(run, (
-        f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, score double"
+        f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, logs double, rare array<long>, grams array<long>, score double"
     )), "scored-documents")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    rest = scored.select("row", F.explode("grams").alias("gram")).join(chances, "gram").groupBy("row").agg(F.sum("log").alias("_rest"))
+    return scored.drop("rare", "grams").join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(train_tokens + kinds + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("_rest", F.lit(0.0))).alias("score"),
     )

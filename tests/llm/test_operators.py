@@ -352,6 +352,36 @@ def test_language_model(docs, none, texts, monkeypatch):
     assert lm.score_documents(none, F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("contexts, grams", [(1 << 16, 1 << 21), (40, 30)])
+def test_language_model_counts_every_context(spark, monkeypatch, contexts, grams):
+    monkeypatch.setattr(lm, "CONTEXTS", contexts)
+    monkeypatch.setattr(lm, "COMMON_GRAMS", grams)
+    texts = {1: "the cat sat on the mat", 2: "the bat sat", 3: "a rat", 4: None, 5: "the hat, the québec cat sat", 6: "zz" * 300}
+    taught = (1, 2, 3, 4)
+    framed = {i: b"\xfe" * lm.ORDER + low(t or "").encode() + b"\xff" for i, t in texts.items()}
+    after = collections.defaultdict(collections.Counter)
+    for i in taught:
+        for at in range(lm.ORDER, len(framed[i])):
+            for size in range(lm.ORDER + 1):
+                after[framed[i][at - size : at]][framed[i][at]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        own = after.get(context)
+        if own is None:
+            return chance(context[1:], byte)
+        total = sum(own.values()) + len(own)
+        if byte in own:
+            return own[byte] / total
+        shorter = (lambda b: chance(context[1:], b)) if context else (lambda b: 1 / 255)
+        return len(own) / total * shorter(byte) / (1 - sum(shorter(b) for b in own))
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in lm.score_documents(docs, ~F.col("doc_id").isin(*taught)).collect():
+        own = framed[r.doc_id]
+        expected = sum(math.log10(chance(own[at - lm.ORDER : at], own[at])) for at in range(lm.ORDER, len(own)))
+        assert math.isclose(r.score, expected, rel_tol=1e-5)
+
+
 def test_archives_keep_payloads_and_resolve_revisits(spark):
     # Payloads that look like the archive's own separators.
     html = {1: "ab\r\n", 2: "\r\n\r\n\r\nWARC/1.1\r\n\r\n", 3: "ab\r\n", 4: None, 5: "", 6: "é" * 50, 7: "ab\r\n"}
