@@ -143,18 +143,27 @@ def streaming_landing_counts(spark: SparkSession, tables_dir: str, root: str | N
     )
 
 
+def latest_writer(table: store.StageTable):
+    """foreachBatch function: append the greatest version that the batch has of
+    each building."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = with_record_hash(batch).withColumn("building_id", building_id(F.col("identifiant_batiment")))
+        version = F.struct("exported_at", "file_id", "line_no", "record_hash")
+        table.write(rows.where(F.col("building_id").isNotNull()).groupBy("building_id").agg(F.max(version).alias("latest")))
+    return write
+
+
 def streaming_current_state(spark: SparkSession, tables_dir: str, root: str | None = None,
                             landing_dir: str | None = None) -> DataFrame:
     """Latest raw version of each building, maintained from the stream of
     landed files whatever their arrival order: the greatest (exported_at,
-    file_id, line_no) wins.  Each batch appends the buildings it updated;
-    reading keeps the greatest version per building."""
+    file_id, line_no) wins.  Each batch appends its own greatest versions, and
+    reading keeps the greatest per building.  The table is all the state there is,
+    so a batch costs what it holds, however many buildings came before."""
     root = root or scratch_dir(spark, "state-stream")
     table = store.StageTable(spark, f"{root}/current_state")
-    rows = with_record_hash(_landed_stream(spark, tables_dir, landing_dir))
-    rows = rows.withColumn("building_id", building_id(F.col("identifiant_batiment"))).where(F.col("building_id").isNotNull())
-    state = rows.groupBy("building_id").agg(F.max(F.struct("exported_at", "file_id", "line_no", "record_hash")).alias("latest"))
-    _run(state.writeStream.outputMode("update").foreachBatch(append_writer(table)), f"{root}/_checkpoint")
+    rows = _landed_stream(spark, tables_dir, landing_dir)
+    _run(rows.writeStream.foreachBatch(latest_writer(table)), f"{root}/_checkpoint")
 
     def current(states: DataFrame) -> DataFrame:
         return states.groupBy("building_id").agg(F.max("latest").alias("latest"))

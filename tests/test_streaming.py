@@ -77,6 +77,13 @@ def test_streams_over_files_arriving_in_several_batches(spark, sf001, monkeypatc
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, single.collect()))
 
 
+def test_current_state_lies_in_its_table_only(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="recordprep-stream-")
+    assert streaming.streaming_current_state(spark, sf0001, root=root).count() > 0
+    assert "offsets" in streaming.store.list_dirs(spark, f"{root}/_checkpoint")
+    assert "state" not in streaming.store.list_dirs(spark, f"{root}/_checkpoint")
+
+
 @pytest.mark.parametrize("size, batches", [(1 << 30, 1), (1, 4)])
 def test_batches_follow_the_amount_of_data(spark, sf0001, monkeypatch, size, batches):
     monkeypatch.setattr(streaming, "BATCH_BYTES", size)
