@@ -126,16 +126,17 @@ def file_records(files: DataFrame, range_bytes: int = ranges.RANGE_BYTES) -> Dat
     ranges of about ``range_bytes`` that are parsed apart.
 
     Output: file_id, file_name, received_at, encoding, header (raw names),
-    record_no (1-based, data records only), record (raw text), fields.  A
+    names (the same, trimmed and lowercased), record_no (1-based, data records only), record (raw text), fields.  A
     final record cut off before its line end, or with fewer fields than the
     header, is dropped; a short record elsewhere lacks its last fields, and
     blank lines are no records."""
     heads = files.select("file_id", "file_name", "received_at", "encoding", _header(files).alias("header"))
+    heads = heads.withColumn("names", F.transform("header", lambda h: F.lower(unicode_trim(h))))
     found = ranges.records(files, range_bytes).where("record_no > 0").join(heads, "file_id")
     # Any encoding but UTF-8 is decoded byte by byte; only a header has a BOM.
     encoding = F.when(F.col("encoding") == UTF8_BOM, UTF8).otherwise(F.col("encoding"))
     records = found.select(
-        "file_id", "file_name", "received_at", "encoding", "header", "last", F.col("record_no").cast("int").alias("record_no"),
+        "file_id", "file_name", "received_at", "encoding", "header", "names", "last", F.col("record_no").cast("int").alias("record_no"),
         F.regexp_replace(decode_content(F.col("data"), encoding), r"(?:\r\n|\n|\r)\z", "").alias("record"),
     )
     records = records.withColumn("fields", split_fields(F.col("record")))
@@ -166,11 +167,10 @@ def _first_wins(names: Column, values: Column) -> Column:
 def named_values(records: DataFrame, null_values: tuple[str, ...] = ()) -> DataFrame:
     """file_name, record_no and a map of all the file's columns by normalized
     name.  Cells that equal one of ``null_values`` are null."""
-    names = F.transform("header", lambda h: F.lower(unicode_trim(h)))
     fields = F.slice("fields", 1, F.size("header"))
     if null_values:
         fields = F.transform(fields, lambda v: F.when(~v.isin(*null_values), v))
-    return records.select("file_name", "record_no", _first_wins(names, fields).alias("values"))
+    return records.select("file_name", "record_no", _first_wins(F.col("names"), fields).alias("values"))
 
 
 def raw_values(records: DataFrame) -> DataFrame:
@@ -183,13 +183,7 @@ def source_rows(records: DataFrame, columns=profile.SOURCE_COLUMNS) -> DataFrame
     """Records matched to the source columns by normalized header name (trim,
     lowercase), not by position.  Extra columns are dropped; absent ones are
     null."""
-    names = F.transform("header", lambda h: F.lower(unicode_trim(h)))
-    fields = F.slice("fields", 1, F.size("header"))
-    by_name = records.select(
-        "file_id", "file_name", "received_at", "record_no",
-        _first_wins(names, fields).alias("v"),
-    )
-    return by_name.select(
+    return records.select(
         "file_id", "file_name", "received_at", "record_no",
-        *[F.col("v").getItem(c).alias(c) for c in columns],
+        *[F.get("fields", F.array_position("names", c).cast("int") - 1).alias(c) for c in columns],
     )
