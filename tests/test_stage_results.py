@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from recordprep.plans import jobs
+from recordprep.plans import jobs, stages
 from recordprep.profile import SOURCE_COLUMNS
 from recordprep.session import scratch_dir
 
@@ -118,3 +118,10 @@ def test_merge_takes_the_latest_version(spark, tables):
     assert set(got) == {"A", "D", "E", "Z"}
     assert (got["A"].nom_historique, got["A"].latitude, got["A"].text, got["A"].is_active) == ("Maison Roy", None, "", True)  # of file 2, not file 1
     assert got["A"].updated_at.date() == date(2026, 7, 1) and got["Z"].nom_historique == "kept" and got["Z"].updated_at.year == 2020
+
+
+def test_kept_rows_are_cleaned_once(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/building_export_rows.parquet")
+    kept = stages.clean_kept(rows)
+    assert "regexp" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert kept.count() == sum(r.status == "kept" for r in stages.clean(rows).select("status").collect())
